@@ -7,7 +7,7 @@ not silently turned into text, and an absent key differs from a JSON null).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.text import _col
@@ -49,3 +49,16 @@ def json_kind(v: Column | str) -> Column:
 def as_text(v: Column | str) -> Column:
     """A VARIANT value as text: strings unchanged, other values as their JSON text."""
     return F.try_variant_get(_col(v), "$", "string")
+
+
+def extract_fields(df: DataFrame, variant: str, keys: list[str]) -> DataFrame:
+    """Add, for each top-level key, the field (``_f_<key>``), then its JSON kind
+    (``_k_<key>``) and text (``_t_<key>``), each computed once in its own projection so
+    that later expressions reuse columns instead of re-reading the VARIANT."""
+    v = F.col(variant)
+    df = df.select("*", *[field(v, k).alias(f"_f_{k}") for k in keys])
+    return df.select(
+        "*",
+        *[json_kind(f"_f_{k}").alias(f"_k_{k}") for k in keys],
+        *[as_text(f"_f_{k}").alias(f"_t_{k}") for k in keys],
+    )

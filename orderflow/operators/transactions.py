@@ -27,7 +27,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.json import as_text, decode_base64_text, field, json_kind
+from orderflow.functions.json import decode_base64_text, extract_fields, json_kind
 from orderflow.functions.masking import mask_email
 from orderflow.functions.timing import instant
 from orderflow.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN
@@ -116,16 +116,7 @@ def observe_outcomes(df: DataFrame, prefix: str) -> DataFrame:
 
 
 def _typed_fields(d: DataFrame, keys: list[str]) -> DataFrame:
-    """Extract each payload field once (``_f_<key>``), then its JSON kind (``_k_<key>``)
-    and text (``_t_<key>``) once, in separate projections, so later expressions reuse
-    columns instead of re-reading the VARIANT."""
-    v = F.col("_v")
-    d = d.select("*", *[field(v, k).alias(f"_f_{k}") for k in keys])
-    return d.select(
-        "*",
-        *[json_kind(f"_f_{k}").alias(f"_k_{k}") for k in keys],
-        *[as_text(f"_f_{k}").alias(f"_t_{k}") for k in keys],
-    )
+    return extract_fields(d, "_v", keys)
 
 
 def _missing(k: str) -> Column:
