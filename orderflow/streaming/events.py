@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -113,7 +113,14 @@ def start_event_landing(
     return _trigger(writer, available_now, interval).start()
 
 
-def windowed_counts(messages: DataFrame, window: str = "1 hour") -> DataFrame:
+def window_start(ts: str, seconds: int) -> Column:
+    """Start of the tumbling ``seconds``-long window (aligned to the epoch, UTC) holding ``ts``."""
+    width = F.lit(seconds * 1_000_000)
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, width))
+
+
+def windowed_counts(messages: DataFrame, window_seconds: int = 3600) -> DataFrame:
     """Event counts per event-time window and normalized type, deduplicated by event id.
 
     Works on a batch or a streaming DataFrame of bus messages.
@@ -127,9 +134,8 @@ def windowed_counts(messages: DataFrame, window: str = "1 hour") -> DataFrame:
     without_id = accepted.filter(F.col("event_id").isNull())
     return (
         with_id.unionByName(without_id)
-        .groupBy(F.window("event_timestamp", window).alias("w"), "event_type")
+        .groupBy(window_start("event_timestamp", window_seconds).alias("window_start"), "event_type")
         .agg(F.count(F.lit(1)).alias("events"))
-        .select(F.col("w.start").alias("window_start"), "event_type", "events")
     )
 
 
@@ -137,7 +143,7 @@ def start_windowed_event_counts(
     messages: DataFrame,
     table: TableSpec,
     checkpoint: str,
-    window: str = "1 hour",
+    window_seconds: int = 3600,
     available_now: bool = False,
     interval: str = "1 minute",
 ) -> StreamingQuery:
@@ -147,7 +153,7 @@ def start_windowed_event_counts(
         replace_table(batch, table)
 
     writer = (
-        windowed_counts(messages, window)
+        windowed_counts(messages, window_seconds)
         .writeStream.outputMode("complete")
         .foreachBatch(process)
         .option("checkpointLocation", checkpoint)

@@ -107,3 +107,8 @@ def assert_same_rows(spark_df, expected_rows, rel=1e-9):
                 assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-6), (g, e)
             else:
                 assert a == b, (g, e)
+
+
+def same_rows(a, b) -> bool:
+    """Two DataFrames hold the same multiset of rows (compared on the driver; test data is small)."""
+    return normalized([tuple(r) for r in a.collect()]) == normalized([tuple(r) for r in b.collect()])
