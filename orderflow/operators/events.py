@@ -25,7 +25,7 @@ from orderflow.functions.json import extract_fields, json_kind
 from orderflow.functions.parsing import DECIMAL_PATTERN
 from orderflow.functions.text import lower_trimmed, strip_whitespace, upper_trimmed
 from orderflow.functions.timing import seconds_between
-from orderflow.operators.transactions import observe_outcomes
+from orderflow.operators.metrics import observe_outcomes
 
 TEXT_FIELDS = [
     "event_id",
@@ -256,7 +256,8 @@ def attribute_body_mismatches(messages: DataFrame) -> DataFrame:
     parsed = messages.filter(c("attributes").isNotNull()).select(
         "message_id", "attributes", F.try_parse_json("data").alias("_v")
     )
-    d = extract_fields(parsed.filter(json_kind("_v") == "object"), "_v", ["event_type", "source"])
+    kinds = observe_outcomes(parsed.withColumn("_kind", json_kind("_v")), "message_kinds", "_kind")
+    d = extract_fields(kinds.filter(c("_kind") == "object"), "_v", ["event_type", "source"])
     out = d.select(
         "message_id",
         F.element_at("attributes", F.lit("event_type")).alias("attr_event_type"),

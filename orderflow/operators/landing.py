@@ -167,26 +167,32 @@ def unknown_columns(header: Column | str = "header") -> Column:
     return F.filter(h, lambda name: ~name.isin(ORDER_COLUMNS))
 
 
+BAD_VALUE_COLUMNS = ["order_date", "order_id", "price", "quantity"]
+
+
 def file_verdicts(split: DataFrame, conformed: DataFrame) -> DataFrame:
-    """Per selected file: outcome (loaded or rejected), reason, offending columns, records.
+    """Per selected file: records, reject reason and offending columns.
 
     A file is rejected when its header names an unknown column ('unknown_column') or any
-    record has a value that does not convert ('bad_value'). Bad column names are exploded
-    and collected as a set (at most four names), so nothing per record is gathered.
+    record has a value that does not convert ('bad_value'). One aggregation per file
+    counts records and keeps one flag per convertible column (``max`` of a boolean), so
+    the state per file is constant whatever the file size.
     """
-    bad_cols = (
-        conformed.select("path", F.explode("bad_columns").alias("bad"))
-        .groupBy("path")
-        .agg(F.collect_set("bad").alias("_bad"))
+    per_file = conformed.groupBy("path").agg(
+        F.count(F.lit(1)).alias("_records"),
+        *[F.max(F.array_contains("bad_columns", k)).alias(f"_bad_{k}") for k in BAD_VALUE_COLUMNS],
     )
-    counts = conformed.groupBy("path").agg(F.count(F.lit(1)).alias("_records"))
     files = split.select(
         "path", "modification_time", "length", "header", unknown_columns().alias("_unknown")
     )
-    joined = files.join(counts, "path", "left").join(bad_cols, "path", "left")
+    joined = files.join(per_file, "path", "left")
+    bad = F.filter(
+        F.array(*[F.when(F.col(f"_bad_{k}"), F.lit(k)) for k in BAD_VALUE_COLUMNS]),
+        lambda x: x.isNotNull(),
+    )
     reason = (
         F.when(F.size("_unknown") > 0, F.lit("unknown_column"))
-        .when(F.coalesce(F.size("_bad"), F.lit(0)) > 0, F.lit("bad_value"))
+        .when(F.size(bad) > 0, F.lit("bad_value"))
     )
     return joined.select(
         "path",
@@ -195,9 +201,9 @@ def file_verdicts(split: DataFrame, conformed: DataFrame) -> DataFrame:
         F.size("header").cast("bigint").alias("header_columns"),
         F.coalesce("_records", F.lit(0)).cast("bigint").alias("records"),
         reason.alias("reason"),
-        F.when(
-            F.size("_unknown") > 0, F.array_sort(F.array_distinct("_unknown"))
-        ).otherwise(F.array_sort(F.coalesce("_bad", F.array().cast("array<string>")))).alias("bad_columns"),
+        F.when(F.size("_unknown") > 0, F.array_sort(F.array_distinct("_unknown")))
+        .otherwise(bad)
+        .alias("bad_columns"),
     )
 
 

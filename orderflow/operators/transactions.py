@@ -21,7 +21,6 @@ Reject reasons, the first failing check winning:
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.json import decode_base64_text, extract_fields, json_kind
 from orderflow.functions.masking import mask_email
 from orderflow.functions.timing import instant
+from orderflow.operators.metrics import observe_outcomes
 from orderflow.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN
 from orderflow.functions.text import lower_trimmed, strip_whitespace, upper_trimmed
 
@@ -95,24 +95,7 @@ def _decoded(envelopes: DataFrame) -> DataFrame:
         .when(F.col("_v").isNull(), F.lit("undecodable"))
         .otherwise(F.lit("ok"))
     )
-    return step.withColumn("outcome", outcome)
-
-
-def observe_outcomes(df: DataFrame, prefix: str) -> DataFrame:
-    """Attach observed metrics (rows, and rows per reject reason) to a classified frame.
-
-    Besides reporting the counts (in a stream, on every progress event), the metrics node
-    keeps the optimizer from pushing filters on ``reason`` below the classification,
-    which would inline the whole classification into the filter and evaluate it again.
-    """
-    reasons = ["no_data", "undecodable", "not_object", "missing_fields", "bad_value",
-               "schema_mismatch", "not_json", "bad_type"]
-    return df.observe(
-        f"{prefix}_{uuid.uuid4().hex[:12]}",
-        F.count(F.lit(1)).alias("rows"),
-        F.count("reason").alias("rejected"),
-        *[F.count(F.when(F.col("reason") == r, F.lit(1))).alias(r) for r in reasons],
-    )
+    return observe_outcomes(step.withColumn("outcome", outcome), "envelopes", "outcome")
 
 
 def _typed_fields(d: DataFrame, keys: list[str]) -> DataFrame:
@@ -279,7 +262,11 @@ def transaction_missing_fields(envelopes: DataFrame) -> DataFrame:
 def coerce_transaction_numbers(envelopes: DataFrame) -> DataFrame:
     """Strict order_id, quantity and price conversion for complete payload objects."""
     d = _typed_fields(_decoded(envelopes).filter(json_kind("_v") == "object"), REQUIRED_FIELDS)
-    complete = d.filter(~F.greatest(*[_missing(k) for k in REQUIRED_FIELDS]))
+    flagged = d.withColumn(
+        "_state",
+        F.when(F.greatest(*[_missing(k) for k in REQUIRED_FIELDS]), F.lit("missing_fields")),
+    )
+    complete = observe_outcomes(flagged, "complete_objects", "_state").filter(F.col("_state").isNull())
     out = complete.select(
         "id",
         _integer("order_id").alias("order_id"),
