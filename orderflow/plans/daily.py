@@ -94,9 +94,15 @@ def stage_orders(snapshot: DataFrame, tables: DailyTables) -> None:
 
 
 def build_cleaned(spark: SparkSession, tables: DailyTables) -> None:
+    """Replace the cleaned table with the cleaned staging table."""
     replace_table(clean_orders(read_table(spark, tables.raw)), tables.cleaned)
 
 
+def build_cleaned_from(snapshot: DataFrame, tables: DailyTables) -> None:
+    """Replace the cleaned table straight from snapshot rows (no staging copy)."""
+    replace_table(clean_orders(as_text(snapshot)), tables.cleaned)
+
+
 def build_revenue(spark: SparkSession, tables: DailyTables) -> None:
     replace_table(daily_revenue(read_table(spark, tables.cleaned)), tables.revenue)
 

@@ -109,8 +109,7 @@ def upsert_cleaned_orders_from_arrivals(spark: SparkSession, folder: str) -> Dat
     day by day."""
     namespace, _ = _run_namespace(spark, "upsert")
     tables = daily.daily_tables(namespace)
-    daily.stage_orders(read_feed(spark, folder, "orders_raw"), tables)
-    daily.build_cleaned(spark, tables)
+    daily.build_cleaned_from(read_feed(spark, folder, "orders_raw"), tables)
     daily.upsert_cleaned(loaded_arrivals(spark, folder), tables)
     return read_table(spark, tables.cleaned).select(*ORDER_COLUMNS)
 
@@ -119,6 +118,7 @@ def incremental_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue after adding the landed files' rows and refreshing only their days."""
     namespace, _ = _run_namespace(spark, "incremental")
     tables = daily.daily_tables(namespace)
-    daily.run_daily_elt(read_feed(spark, folder, "orders_raw"), tables)
+    daily.build_cleaned_from(read_feed(spark, folder, "orders_raw"), tables)
+    daily.build_revenue(spark, tables)
     daily.add_and_refresh(loaded_arrivals(spark, folder), tables)
     return read_table(spark, tables.revenue).select(*daily.REVENUE_COLUMNS)

@@ -11,11 +11,12 @@ from __future__ import annotations
 import uuid
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.timing import seconds_between
 from orderflow.operators import transactions as tx
+from orderflow.operators.percentiles import nearest_rank_percentiles
 from orderflow.plans.tables import (
     drop_partitions,
     ensure_namespace,
@@ -130,8 +131,8 @@ def ingestion_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per event day: n, nearest-rank p50 and p95, and the maximum publish delay.
 
     Rows are stored deliveries whose payload gave an event time, one per envelope id.
-    The exact nearest-rank value is the k-th smallest lag with k = ceil(q * n): one sort
-    per day gives every row its rank, and only the ranked rows that answer are kept.
+    Ranks are exact and computed without sorting a whole day in one task (see
+    ``nearest_rank_percentiles``).
     """
     stored = (
         classified(spark, folder)
@@ -139,22 +140,8 @@ def ingestion_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
         .select("id", "event_date", seconds_between("publish_time", "event_time").alias("lag"))
         .dropDuplicates(["id"])
     )
-    by_day = Window.partitionBy("event_date").orderBy("lag")
-    whole_day = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = stored.select(
-        "event_date",
-        "lag",
-        F.row_number().over(by_day).alias("_rank"),
-        F.count(F.lit(1)).over(whole_day).alias("_n"),
-    )
-    k50 = F.ceil(F.col("_n") * F.lit(0.5))
-    k95 = F.ceil(F.col("_n") * F.lit(0.95))
-    picked = ranked.filter((F.col("_rank") == k50) | (F.col("_rank") == k95) | (F.col("_rank") == F.col("_n")))
-    return picked.groupBy("event_date").agg(
-        F.max("_n").alias("n"),
-        F.max(F.when(F.col("_rank") == k50, F.col("lag"))).alias("p50"),
-        F.max(F.when(F.col("_rank") == k95, F.col("lag"))).alias("p95"),
-        F.max("lag").alias("max_lag"),
+    return nearest_rank_percentiles(stored, "event_date", "lag", {"p50": 0.5, "p95": 0.95}).select(
+        "event_date", "n", "p50", "p95", F.col("max_lag")
     )
 
 

@@ -57,7 +57,6 @@ def test_value_quantiles_rank_error(spark, sf_small):
 
 def test_lag_percentiles_are_nearest_rank(spark, sf_small):
     from orderflow.functions.timing import seconds_between
-    from orderflow.operators import transactions as tx
 
     stored = (
         transactions.classified(spark, sf_small)
@@ -78,7 +77,6 @@ def test_lag_percentiles_are_nearest_rank(spark, sf_small):
         assert got[day].p50 == lags[math.ceil(0.5 * n) - 1]
         assert got[day].p95 == lags[math.ceil(0.95 * n) - 1]
         assert got[day].max_lag == lags[-1]
-    assert tx is not None
 
 
 def plan_text(df) -> str:
@@ -100,3 +98,27 @@ def test_daily_revenue_scan_is_pruned_and_filtered(spark, sf_small):
     scan = [line for line in text.split("\n") if "FileScan parquet" in line][0]
     assert "IsNotNull(order_id)" in scan and "IsNotNull(order_date)" in scan
     assert "email" not in scan.split("ReadSchema:")[1]
+
+
+def test_nearest_rank_with_one_hot_group(spark):
+    import random
+
+    from orderflow.operators.percentiles import nearest_rank_percentiles
+
+    rng = random.Random(3)
+    # One group holds most rows; values repeat to exercise ties across blocks.
+    rows = [("hot", float(rng.randint(0, 50))) for _ in range(3000)]
+    rows += [(f"g{i % 7}", rng.random()) for i in range(300)] + [("one", 5.0), ("nul", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r.g: r for r in nearest_rank_percentiles(df, "g", "v", {"p50": 0.5, "p95": 0.95}).collect()}
+    by_group = {}
+    for g, v in rows:
+        if v is not None:
+            by_group.setdefault(g, []).append(v)
+    assert set(got) == set(by_group)
+    for g, vs in by_group.items():
+        vs.sort()
+        n = len(vs)
+        assert (got[g].n, got[g].p50, got[g].p95, got[g].max_v) == (
+            n, vs[math.ceil(0.5 * n) - 1], vs[math.ceil(0.95 * n) - 1], vs[-1]
+        )
