@@ -146,7 +146,8 @@ def daily_revenue_anomalies(
     (country, order_date); each day is compared with the ``lookback_days`` calendar days
     before it, a day without rows counting 0. The window is a range frame over the day
     number, so it holds at most ``lookback_days`` values per row, and the data it runs on
-    has one row per country and day.
+    has one row per country and day. A NaN revenue (from a NaN price) gives NaN
+    statistics, which are not flagged as anomalous.
     """
     per_day = (
         revenue.filter(F.col("country").isNotNull() & F.col("order_date").isNotNull())
@@ -184,7 +185,9 @@ def daily_revenue_anomalies(
             "mean",
             "sd",
             "z",
-            (F.col("z").isNotNull() & (F.abs("z") >= F.lit(threshold))).alias("anomalous"),
+            (
+                F.col("z").isNotNull() & ~F.isnan("z") & (F.abs("z") >= F.lit(threshold))
+            ).alias("anomalous"),
         )
     )
 

@@ -286,3 +286,38 @@ UNION ALL SELECT 'cleaned', COUNT(*), CAST(SUM(quantity) AS BIGINT) FROM cleaned
 UNION ALL SELECT 'eligible', COUNT(*), CAST(SUM(quantity) AS BIGINT) FROM eligible
 UNION ALL SELECT 'revenue', COUNT(*), CAST(SUM(units_sold) AS BIGINT) FROM rev
 """
+
+
+def _detect_column(col: str) -> str:
+    t = _trim(col)
+    present = f"{t} IS NOT NULL AND {t} <> ''"
+    is_int = f"regexp_full_match({t}, '[+-]?[0-9]+') AND TRY_CAST({t} AS BIGINT) IS NOT NULL"
+    is_num = (
+        f"regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"AND isfinite(TRY_CAST({t} AS DOUBLE))"
+    )
+    is_date = f"regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({t}, '%Y-%m-%d') IS NOT NULL"
+    return f"""
+  SELECT '{col}' AS "column",
+         COUNT(*) FILTER (WHERE {present}) AS non_null,
+         COUNT(*) FILTER (WHERE {present} AND {is_int}) AS integer_values,
+         COUNT(*) FILTER (WHERE {present} AND {is_num}) AS number_values,
+         COUNT(*) FILTER (WHERE {present} AND {is_date}) AS date_values
+  FROM orders_raw"""
+
+
+DETECT_ORDER_SCHEMA_SQL = (
+    "WITH c AS ("
+    + " UNION ALL ".join(
+        _detect_column(c)
+        for c in ("order_id", "order_date", "country", "category", "quantity", "price", "status", "email")
+    )
+    + """)
+SELECT "column",
+       CASE WHEN non_null = 0 THEN 'STRING' WHEN integer_values = non_null THEN 'BIGINT'
+            WHEN number_values = non_null THEN 'DOUBLE' WHEN date_values = non_null THEN 'DATE'
+            ELSE 'STRING' END AS detected_type,
+       non_null, integer_values, number_values, date_values
+FROM c
+"""
+)
