@@ -218,14 +218,27 @@ def loaded_rows(conformed: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def file_audit(
-    files: DataFrame, verdicts: DataFrame, destination: str = DEFAULT_RAW_TABLE
+    files: DataFrame,
+    verdicts: DataFrame,
+    destination: str = DEFAULT_RAW_TABLE,
+    duplicates: DataFrame | None = None,
 ) -> DataFrame:
-    """One audit row per landed file: skipped, rejected or loaded, with counts."""
+    """One audit row per landed file: skipped, rejected or loaded, with counts.
+
+    With ``duplicates`` (paths of redelivered contents that were not parsed), those
+    files get the outcome 'duplicate'.
+    """
     v = verdicts.select("path", "header_columns", "records", "reason")
     joined = files.select("path", "modification_time", "length").join(v, "path", "left")
     selected = is_csv_name()
+    if duplicates is not None:
+        marks = duplicates.select("path", F.lit(True).alias("_duplicate"))
+        joined = joined.join(marks, "path", "left")
+    else:
+        joined = joined.withColumn("_duplicate", F.lit(None).cast("boolean"))
     outcome = (
         F.when(~selected, F.lit("skipped"))
+        .when(F.col("_duplicate").isNotNull(), F.lit("duplicate"))
         .when(F.col("reason").isNotNull(), F.lit("rejected"))
         .otherwise(F.lit("loaded"))
     )
@@ -273,13 +286,14 @@ def csv_schema_drift(split: DataFrame) -> DataFrame:
     )
 
 
-def redelivered_files(files: DataFrame) -> DataFrame:
+def redelivered_files(files: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Selected files with their content SHA-256; ``duplicate_of`` names the original
     (first by modification time, then path) of equal content, NULL for the original.
 
-    The original per hash is a ``min_by`` aggregate (partial aggregation), joined back on
-    the hash; a hash shared by very many copies is a skewed join key that adaptive
-    execution splits.
+    ``known`` (content_sha256, path) lists contents delivered before; a file whose hash
+    is known is a duplicate of the recorded path. The original per hash is a ``min_by``
+    aggregate (partial aggregation), joined back on the hash; a hash shared by very many
+    copies is a skewed join key that adaptive execution splits.
     """
     hashed = files.filter(is_csv_name()).select(
         "path", "modification_time", F.sha2("content", 256).alias("content_sha256")
@@ -287,8 +301,10 @@ def redelivered_files(files: DataFrame) -> DataFrame:
     originals = hashed.groupBy("content_sha256").agg(
         F.min_by("path", F.struct("modification_time", "path")).alias("_original")
     )
-    return hashed.join(originals, "content_sha256").select(
-        "path",
-        "content_sha256",
-        F.when(F.col("path") != F.col("_original"), F.col("_original")).alias("duplicate_of"),
-    )
+    out = hashed.join(originals, "content_sha256")
+    first = F.when(F.col("path") != F.col("_original"), F.col("_original"))
+    if known is not None:
+        earlier = known.groupBy("content_sha256").agg(F.min("path").alias("_known"))
+        out = out.join(earlier, "content_sha256", "left")
+        first = F.coalesce(F.col("_known"), first)
+    return out.select("path", "content_sha256", first.alias("duplicate_of"))

@@ -46,17 +46,15 @@ def tokenize_customer_emails(
     cleaned: DataFrame,
     existing: DataFrame | None = None,
 ) -> DataFrame:
-    """Token table: one row per distinct non-NULL cleaned email with an opaque token.
+    """Tokens for the distinct non-NULL cleaned emails not yet in ``existing``.
 
-    With an ``existing`` token table (email, token), its rows are kept as they are and
-    only emails not yet present get a new random token. The table is meant to be stored
-    apart from the order tables, with restricted access.
+    Each new email gets a random UUID, which cannot be derived from the email; with an
+    ``existing`` token table (email, token) only emails missing from it are returned, so
+    appending the result never changes a token already issued.
     """
     emails = cleaned.filter(F.col("email").isNotNull()).select("email").distinct()
     if existing is not None:
-        known = existing.select("email", "token")
-        fresh = emails.join(known.select("email"), "email", "left_anti")
-        return known.unionByName(fresh.select("email", F.expr("uuid()").alias("token")))
+        emails = emails.join(existing.select("email"), "email", "left_anti")
     return emails.select("email", F.expr("uuid()").alias("token"))
 
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators import events as ev
 from orderflow.operators.sessions import customer_sessions as sessions_of
-from orderflow.plans.tables import TableSpec, ensure_namespace, read_table
-from orderflow.sources.tables import new_run_folder, read_feed, stream_feed
+from orderflow.plans.tables import TableSpec, read_table, run_namespace
+from orderflow.sources.tables import read_feed, stream_feed
 from orderflow.streaming import events as event_streams
 
 
@@ -69,16 +67,9 @@ def heavy_hitter_items(spark: SparkSession, folder: str) -> DataFrame:
     return ev.heavy_hitter_items(dedupe_order_events(spark, folder), k=20)
 
 
-def _run_namespace(spark: SparkSession, name: str) -> tuple[str, str]:
-    folder = new_run_folder(spark, name)
-    namespace = f"orderflow_{name}_{uuid.uuid4().hex[:10]}"
-    ensure_namespace(spark, namespace, f"{folder}/warehouse")
-    return namespace, folder
-
-
 def land_order_events(spark: SparkSession, folder: str) -> DataFrame:
     """The event table after streaming every message in, partitioned by event day."""
-    namespace, run = _run_namespace(spark, "events")
+    namespace, run = run_namespace(spark, "events")
     tables = event_streams.event_tables(namespace)
     query = event_streams.start_event_landing(
         stream_feed(spark, folder, "order_messages"),
@@ -92,7 +83,7 @@ def land_order_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def windowed_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly event counts per type, maintained by the stateful stream."""
-    namespace, run = _run_namespace(spark, "windows")
+    namespace, run = run_namespace(spark, "windows")
     table = TableSpec(f"{namespace}.event_counts_hourly", event_streams.WINDOW_COUNT_SCHEMA)
     query = event_streams.start_windowed_event_counts(
         stream_feed(spark, folder, "order_messages"),

@@ -3,15 +3,13 @@ batch jobs that combine the snapshot with newly landed files."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators import landing
 from orderflow.operators.cleaning import ORDER_COLUMNS
 from orderflow.plans import daily
-from orderflow.plans.tables import ensure_namespace, read_table
-from orderflow.sources.tables import new_run_folder, read_feed, stream_feed
+from orderflow.plans.tables import read_table, run_namespace
+from orderflow.sources.tables import read_feed, stream_feed
 from orderflow.streaming import csv_arrivals
 
 RAW_DESTINATION = landing.DEFAULT_RAW_TABLE
@@ -67,16 +65,9 @@ def loaded_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return landing.loaded_rows(conformed, landing.file_verdicts(split, conformed))
 
 
-def _run_namespace(spark: SparkSession, name: str) -> tuple[str, str]:
-    folder = new_run_folder(spark, name)
-    namespace = f"orderflow_{name}_{uuid.uuid4().hex[:10]}"
-    ensure_namespace(spark, namespace, f"{folder}/warehouse")
-    return namespace, folder
-
-
 def ingest_csv_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """The raw arrival table after streaming every landed file in."""
-    namespace, run = _run_namespace(spark, "arrivals")
+    namespace, run = run_namespace(spark, "arrivals")
     tables = csv_arrivals.arrival_tables(namespace)
     query = csv_arrivals.start_csv_ingest(
         stream_feed(spark, folder, "landed_files"),
@@ -91,7 +82,7 @@ def ingest_csv_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_orders_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The staging table after loading the snapshot (every value kept as text)."""
-    namespace, _ = _run_namespace(spark, "stage")
+    namespace, _ = run_namespace(spark, "stage")
     tables = daily.daily_tables(namespace)
     daily.stage_orders(read_feed(spark, folder, "orders_raw"), tables)
     return read_table(spark, tables.raw)
@@ -99,7 +90,7 @@ def stage_orders_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_elt(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily job (stage, clean, aggregate) and return the stored revenue table."""
-    namespace, _ = _run_namespace(spark, "elt")
+    namespace, _ = run_namespace(spark, "elt")
     tables = daily.daily_tables(namespace)
     return daily.run_daily_elt(read_feed(spark, folder, "orders_raw"), tables)
 
@@ -107,7 +98,7 @@ def daily_elt(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_cleaned_orders_from_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned table built from the snapshot, after merging the landed files' rows
     day by day."""
-    namespace, _ = _run_namespace(spark, "upsert")
+    namespace, _ = run_namespace(spark, "upsert")
     tables = daily.daily_tables(namespace)
     daily.build_cleaned_from(read_feed(spark, folder, "orders_raw"), tables)
     daily.upsert_cleaned(loaded_arrivals(spark, folder), tables)
@@ -116,7 +107,7 @@ def upsert_cleaned_orders_from_arrivals(spark: SparkSession, folder: str) -> Dat
 
 def incremental_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue after adding the landed files' rows and refreshing only their days."""
-    namespace, _ = _run_namespace(spark, "incremental")
+    namespace, _ = run_namespace(spark, "incremental")
     tables = daily.daily_tables(namespace)
     daily.build_cleaned_from(read_feed(spark, folder, "orders_raw"), tables)
     daily.build_revenue(spark, tables)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderflow.functions.text import WHITESPACE
 from orderflow.operators import privacy, quality, revenue
 from orderflow.operators.cleaning import clean_orders
+from orderflow.plans.privacy import refresh_token_table, token_table
+from orderflow.plans.tables import run_namespace
 from orderflow.sources.tables import read_feed
 
 
@@ -95,8 +97,10 @@ def hash_customer_emails(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokenize_customer_emails(spark: SparkSession, folder: str) -> DataFrame:
-    """Token table of distinct cleaned emails (a fresh table; see plans.privacy for storage)."""
-    return privacy.tokenize_customer_emails(cleaned_orders(spark, folder))
+    """The stored token table after a refresh from the cleaned snapshot, kept in its own
+    namespace apart from the order tables."""
+    namespace, _ = run_namespace(spark, "tokens")
+    return refresh_token_table(cleaned_orders(spark, folder), token_table(namespace))
 
 
 def encrypt_customer_emails(spark: SparkSession, folder: str) -> DataFrame:

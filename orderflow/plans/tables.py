@@ -13,12 +13,15 @@ location, so managed tables live on shared storage. Layout follows each spec:
 from __future__ import annotations
 
 import contextlib
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderflow.sources.tables import new_run_folder
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -127,3 +130,14 @@ def drop_partitions(spark: SparkSession, spec: TableSpec, selected: DataFrame) -
         )
         spark.sql(f"ALTER TABLE {spec.name} DROP {clauses}")
     return dropped
+
+
+def run_namespace(spark: SparkSession, name: str) -> tuple[str, str]:
+    """A fresh catalog namespace stored under a fresh run folder of the work root, for
+    one run of a job whose tables should not collide with earlier runs.
+
+    Returns (namespace, run folder)."""
+    folder = new_run_folder(spark, name)
+    namespace = f"orderflow_{name}_{uuid.uuid4().hex[:10]}"
+    ensure_namespace(spark, namespace, f"{folder}/warehouse")
+    return namespace, folder

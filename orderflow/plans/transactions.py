@@ -8,7 +8,6 @@ stream stores use the ingestion instant ``REFERENCE_NOW`` (2027-01-01T00:00:00Z)
 
 from __future__ import annotations
 
-import uuid
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +18,11 @@ from orderflow.operators import transactions as tx
 from orderflow.operators.percentiles import nearest_rank_percentiles
 from orderflow.plans.tables import (
     drop_partitions,
-    ensure_namespace,
     partitions,
     read_table,
+    run_namespace,
 )
-from orderflow.sources.tables import new_run_folder, read_feed, stream_feed
+from orderflow.sources.tables import read_feed, stream_feed
 from orderflow.streaming import safe_transactions as safe
 
 REFERENCE_NOW = datetime(2027, 1, 1, tzinfo=timezone.utc)
@@ -148,19 +147,11 @@ def ingestion_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 # --- Stream-backed reports ----------------------------------------------------------------
 
 
-def _run_namespace(spark: SparkSession, name: str) -> tuple[str, str]:
-    """A fresh catalog namespace stored under a fresh run folder; returns (namespace, folder)."""
-    folder = new_run_folder(spark, name)
-    namespace = f"orderflow_{name}_{uuid.uuid4().hex[:10]}"
-    ensure_namespace(spark, namespace, f"{folder}/warehouse")
-    return namespace, folder
-
-
 def run_safe_ingest(
     spark: SparkSession, folder: str, now: datetime = REFERENCE_NOW, with_quarantine: bool = False
 ) -> safe.SafeTables:
     """Run the ingestion stream over the envelope feed until it has caught up."""
-    namespace, run = _run_namespace(spark, "safe")
+    namespace, run = run_namespace(spark, "safe")
     tables = safe.safe_tables(namespace, with_quarantine=with_quarantine)
     query = safe.start_safe_ingest(
         stream_feed(spark, folder, "txn_envelopes"),
@@ -181,7 +172,7 @@ def ingest_safe_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_revenue_safe(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per event day, country and category, maintained by the revenue stream."""
-    namespace, run = _run_namespace(spark, "saferev")
+    namespace, run = run_namespace(spark, "saferev")
     tables = safe.safe_revenue_tables(namespace)
     query = safe.start_safe_revenue(
         stream_feed(spark, folder, "txn_envelopes"),
@@ -198,7 +189,7 @@ def stream_daily_revenue_safe(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_orders_safe_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rows and estimated distinct orders per event day, from the stateful stream."""
-    namespace, run = _run_namespace(spark, "safedistinct")
+    namespace, run = run_namespace(spark, "safedistinct")
     table = safe.distinct_orders_spec(namespace)
     query = safe.start_safe_distinct_orders(
         stream_feed(spark, folder, "txn_envelopes"),

@@ -20,11 +20,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators import landing
-from orderflow.plans.tables import TableSpec, ensure_table, overwrite_partitions
+from orderflow.plans.tables import (
+    TableSpec,
+    append_rows,
+    ensure_table,
+    overwrite_partitions,
+    read_table,
+)
 from orderflow.streaming.common import load_id, with_load_id
 
 RAW_TYPED_SCHEMA = T.StructType(
@@ -55,27 +62,37 @@ AUDIT_SCHEMA = T.StructType(
 )
 
 
+HASH_SCHEMA = T.StructType(
+    [
+        T.StructField("content_sha256", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("load_id", T.StringType()),
+    ]
+)
+
+
 @dataclass(frozen=True)
 class ArrivalTables:
+    """Where the CSV ingest writes. With ``hashes`` the ingest also keeps the SHA-256 of
+    every loaded content and skips files whose bytes were delivered before."""
+
     raw: TableSpec
     audit: TableSpec
+    hashes: TableSpec | None = None
 
 
-def arrival_tables(namespace: str = "retail") -> ArrivalTables:
+def arrival_tables(namespace: str = "retail", skip_known_contents: bool = False) -> ArrivalTables:
     return ArrivalTables(
         raw=TableSpec(f"{namespace}.orders_raw_arrivals", RAW_TYPED_SCHEMA, partition_by=("load_id",)),
         audit=TableSpec(f"{namespace}.orders_raw_audit", AUDIT_SCHEMA, partition_by=("load_id",)),
+        hashes=(
+            TableSpec(f"{namespace}.orders_raw_contents", HASH_SCHEMA, partition_by=("load_id",))
+            if skip_known_contents
+            else None
+        ),
     )
 
 
-def ingest_files(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(loaded rows, audit rows, verdicts) for a frame of landed files."""
-    split = landing.split_files(files)
-    conformed = landing.conform(landing.records(split))
-    verdicts = landing.file_verdicts(split, conformed)
-    return landing.loaded_rows(conformed, verdicts), verdicts, conformed
-
-
 def write_arrival_batch(
     batch: DataFrame,
     batch_id: int,
@@ -85,8 +102,23 @@ def write_arrival_batch(
 ) -> None:
     load = load_id(checkpoint, batch_id)
     files = batch.persist()
+    duplicates = None
+    contents = None
+    parsed_files = files
     try:
-        split = landing.split_files(files)
+        if tables.hashes is not None:
+            spark = files.sparkSession
+            # Hashes recorded by this same load are ignored, so a replayed batch sees
+            # exactly what its first attempt saw.
+            known = read_table(spark, tables.hashes).filter(F.col("load_id") != load)
+            contents = landing.redelivered_files(files, known).persist()
+            duplicates = contents.filter(F.col("duplicate_of").isNotNull()).select("path")
+            parsed_files = files.join(duplicates, "path", "left_anti")
+            originals = contents.filter(F.col("duplicate_of").isNull()).select("content_sha256", "path")
+            # Appended, not overwritten: the batch reads this table. A replay may add the
+            # same rows again, which lookups (grouped by hash) do not mind.
+            append_rows(with_load_id(originals, load), tables.hashes)
+        split = landing.split_files(parsed_files)
         conformed = landing.conform(landing.records(split)).persist()
         verdicts = landing.file_verdicts(split, conformed).persist()
         try:
@@ -94,13 +126,16 @@ def write_arrival_batch(
                 with_load_id(landing.loaded_rows(conformed, verdicts), load), tables.raw
             )
             overwrite_partitions(
-                with_load_id(landing.file_audit(files, verdicts, destination), load), tables.audit
+                with_load_id(landing.file_audit(files, verdicts, destination, duplicates), load),
+                tables.audit,
             )
         finally:
             verdicts.unpersist()
             conformed.unpersist()
     finally:
         files.unpersist()
+        if contents is not None:
+            contents.unpersist()
 
 
 def start_csv_ingest(
@@ -113,8 +148,9 @@ def start_csv_ingest(
 ) -> StreamingQuery:
     """Start ingesting a streaming DataFrame of landed files."""
     spark = files.sparkSession
-    ensure_table(spark, tables.raw)
-    ensure_table(spark, tables.audit)
+    for spec in (tables.raw, tables.audit, tables.hashes):
+        if spec is not None:
+            ensure_table(spark, spec)
     label = destination or tables.raw.name
 
     def process(batch: DataFrame, batch_id: int) -> None:

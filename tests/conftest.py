@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -79,9 +79,7 @@ def _norm(v):
     if isinstance(v, Decimal):
         return round(float(v), 6)
     if isinstance(v, datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(tz=None).replace(tzinfo=None) if False else v.replace(tzinfo=None)
-        return v
+        return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

@@ -111,3 +111,19 @@ def test_encrypt_round_trip(spark):
     back = enc.select("order_id", decrypt_emails("email_cipher", key).alias("e")).orderBy("order_id")
     assert [r["e"] for r in back.collect()] == ["a@b.c", None, "ü@x.y"]
     assert enc.filter(F.col("email_cipher").isNotNull()).count() == 2
+
+
+def test_token_table_keeps_issued_tokens(spark, scratch):
+    from orderflow.plans.privacy import refresh_token_table, token_table
+    from orderflow.plans.tables import ensure_namespace
+
+    ensure_namespace(spark, "tok_test", os.path.join(scratch, "warehouse"))
+    spec = token_table("tok_test")
+    first = spark.createDataFrame([("a@x",), ("b@x",), ("a@x",), (None,)], "email string")
+    before = {r.email: r.token for r in refresh_token_table(first, spec).collect()}
+    assert set(before) == {"a@x", "b@x"} and len(set(before.values())) == 2
+    more = spark.createDataFrame([("b@x",), ("c@x",)], "email string")
+    after = {r.email: r.token for r in refresh_token_table(more, spec).collect()}
+    assert set(after) == {"a@x", "b@x", "c@x"}
+    assert all(after[e] == t for e, t in before.items())
+    assert len(set(after.values())) == 3

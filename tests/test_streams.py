@@ -157,3 +157,32 @@ def test_stream_revenue_and_distinct_orders(spark, sf_tiny, feed_dir, scratch):
     for day, (rows, orders) in exact.items():
         assert est[day][0] == rows
         assert abs(est[day][1] - orders) <= 0.05 * orders
+
+
+def test_csv_ingest_skips_known_contents(spark, sf_small, feed_dir, scratch):
+    files = spark.read.parquet(f"{sf_small}/landed_files.parquet")
+    first = files.filter(F.col("modification_time") < "2026-09-01")
+    drop_file(spark, first, feed_dir, "landed_files", 1)
+    tables = csv_arrivals.arrival_tables(namespace(spark, scratch), skip_known_contents=True)
+    ckpt = os.path.join(scratch, "ckpt")
+
+    def run():
+        q = csv_arrivals.start_csv_ingest(stream_feed(spark, feed_dir, "landed_files"), tables, ckpt, available_now=True)
+        q.awaitTermination()
+
+    run()
+    # The second delivery repeats every earlier file's bytes under new names.
+    again = first.withColumn("path", F.concat(F.col("path"), F.lit(".again.csv")))
+    drop_file(spark, files.filter(F.col("modification_time") >= "2026-09-01").unionByName(again), feed_dir, "landed_files", 2)
+    run()
+    dup = {r.path: r.duplicate_of for r in landing.redelivered_files(files.unionByName(again)).collect()}
+    originals = files.unionByName(again).join(
+        spark.createDataFrame([(p,) for p, d in dup.items() if d is None], "path string"), "path", "left_semi"
+    )
+    split = landing.split_files(originals)
+    conformed = landing.conform(landing.records(split))
+    expected = landing.loaded_rows(conformed, landing.file_verdicts(split, conformed))
+    assert same_rows(read_table(spark, tables.raw).drop("load_id"), expected)
+    audit = {r.path: r.outcome for r in read_table(spark, tables.audit).collect()}
+    assert all(audit[p] == "duplicate" for p, d in dup.items() if d is not None)
+    assert len(audit) == files.count() + again.count()
