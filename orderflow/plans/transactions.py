@@ -3,7 +3,7 @@ that store them.
 
 The batch reports classify envelopes with the same stateless projection the stream uses,
 so a report and the stored table agree row for row. Reports that describe what the
-stream stores use the ingestion instant ``REFERENCE_NOW`` (2027-01-01T00:00:00Z).
+stream stores use the ingestion instant ``REPORT_INSTANT`` (2027-01-01T00:00:00Z).
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from orderflow.plans.tables import (
 from orderflow.sources.tables import read_feed, stream_feed
 from orderflow.streaming import safe_transactions as safe
 
-REFERENCE_NOW = datetime(2027, 1, 1, tzinfo=timezone.utc)
+REPORT_INSTANT = datetime(2027, 1, 1, tzinfo=timezone.utc)
 SAFE_COLUMNS = tx.SAFE_COLUMNS
 
 
@@ -33,7 +33,7 @@ def envelopes(spark: SparkSession, folder: str) -> DataFrame:
     return read_feed(spark, folder, "txn_envelopes")
 
 
-def classified(spark: SparkSession, folder: str, now: datetime = REFERENCE_NOW) -> DataFrame:
+def classified(spark: SparkSession, folder: str, now: datetime = REPORT_INSTANT) -> DataFrame:
     return tx.classify_transactions(envelopes(spark, folder), now)
 
 
@@ -148,7 +148,7 @@ def ingestion_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_safe_ingest(
-    spark: SparkSession, folder: str, now: datetime = REFERENCE_NOW, with_quarantine: bool = False
+    spark: SparkSession, folder: str, now: datetime = REPORT_INSTANT, with_quarantine: bool = False
 ) -> safe.SafeTables:
     """Run the ingestion stream over the envelope feed until it has caught up."""
     namespace, run = run_namespace(spark, "safe")
@@ -165,7 +165,7 @@ def run_safe_ingest(
 
 
 def ingest_safe_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """The safe table after streaming every envelope in (ingestion instant REFERENCE_NOW)."""
+    """The safe table after streaming every envelope in (ingestion instant REPORT_INSTANT)."""
     tables = run_safe_ingest(spark, folder)
     return read_table(spark, tables.safe).select(*SAFE_COLUMNS)
 
@@ -178,7 +178,7 @@ def stream_daily_revenue_safe(spark: SparkSession, folder: str) -> DataFrame:
         stream_feed(spark, folder, "txn_envelopes"),
         tables,
         checkpoint=f"{run}/checkpoint",
-        now=REFERENCE_NOW,
+        now=REPORT_INSTANT,
         available_now=True,
     )
     query.awaitTermination()
@@ -195,7 +195,7 @@ def approx_distinct_orders_safe_stream(spark: SparkSession, folder: str) -> Data
         stream_feed(spark, folder, "txn_envelopes"),
         table,
         checkpoint=f"{run}/checkpoint",
-        now=REFERENCE_NOW,
+        now=REPORT_INSTANT,
         available_now=True,
     )
     query.awaitTermination()
