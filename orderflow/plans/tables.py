@@ -62,13 +62,16 @@ def read_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
 
 
 def laid_out(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Order rows for writing: range-partition and sort by partition and cluster keys."""
+    """Order rows for writing: range-partition and sort by partition and cluster keys.
+
+    Range partitioning gives each task a contiguous slice of the key space, so every
+    directory partition receives files from one or two tasks instead of one file per
+    task, and a large partition value is still split across tasks by the cluster keys.
+    """
     keys = list(spec.partition_by) + list(spec.cluster_by)
     if not keys:
         return df
-    if spec.cluster_by:
-        df = df.repartitionByRange(*keys)
-    return df.sortWithinPartitions(*keys)
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 @contextlib.contextmanager
