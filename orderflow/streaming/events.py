@@ -8,7 +8,7 @@ adds nothing.
 
 ``start_windowed_event_counts`` counts events per hourly event-time window and event
 type as a stateful stream: deduplication by event id (state keeps every id seen; events
-without id count once per copy) followed by a windowed count. No watermark is set, so
+without id get a random key, so each copy counts once) followed by a windowed count. No watermark is set, so
 late events still count in their own window; the full result is rewritten on each
 trigger (complete mode), which stays small because it has one row per hour and type.
 """
@@ -130,10 +130,12 @@ def windowed_counts(messages: DataFrame, window_seconds: int = 3600) -> DataFram
         .filter(F.col("reason").isNull() & F.col("event_timestamp").isNotNull())
         .select("event_id", "event_timestamp", lower_trimmed("event_type").alias("event_type"))
     )
-    with_id = accepted.filter(F.col("event_id").isNotNull()).dropDuplicates(["event_id"])
-    without_id = accepted.filter(F.col("event_id").isNull())
+    # Rows without an event id each get a random key, so every copy counts once; the
+    # prefix keeps such keys apart from real ids.
+    key = F.coalesce(F.col("event_id"), F.concat(F.lit("\u0000"), F.expr("uuid()")))
     return (
-        with_id.unionByName(without_id)
+        accepted.withColumn("_key", key)
+        .dropDuplicates(["_key"])
         .groupBy(window_start("event_timestamp", window_seconds).alias("window_start"), "event_type")
         .agg(F.count(F.lit(1)).alias("events"))
     )

@@ -160,3 +160,18 @@ def test_attribute_mismatches(spark):
     ]
     out = {r.message_id for r in ev.attribute_body_mismatches(frame(spark, rows)).collect()}
     assert out == {"m1", "m2"}
+
+
+def test_windowed_counts_dedupe_rule(spark):
+    from orderflow.streaming.events import windowed_counts
+
+    rows = [
+        message(0, BODY),
+        message(1, BODY),  # redelivered copy of evt-1
+        message(2, body(event_id=None)),
+        message(3, body(event_id=None)),  # two copies without an id both count
+        message(4, body(event_id="evt-2", event_type=" Order_Created ", event_timestamp="2026-01-01T08:59:59.999999Z")),
+        message(5, body(event_id="evt-3", event_timestamp="2026-01-01T09:00:00Z")),
+    ]
+    got = {(str(r.window_start), r.event_type): r.events for r in windowed_counts(frame(spark, rows)).collect()}
+    assert got == {("2026-01-01 08:00:00", "order_created"): 4, ("2026-01-01 09:00:00", "order_created"): 1}
