@@ -46,6 +46,14 @@ def json_kind(v: Column | str) -> Column:
     )
 
 
+def is_json_object(text: Column | str, v: Column | str) -> Column:
+    """True when ``text`` parsed (``v`` is its VARIANT) and is a JSON object.
+
+    Valid JSON is an object exactly when its first non-white-space character is '{', which
+    is far cheaper than computing the schema of the whole payload."""
+    return _col(v).isNotNull() & _col(text).rlike(r"^[ \t\n\r]*\{")
+
+
 def as_text(v: Column | str) -> Column:
     """A VARIANT value as text: strings unchanged, other values as their JSON text."""
     return F.try_variant_get(_col(v), "$", "string")

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions.json import extract_fields, json_kind
+from orderflow.functions.json import extract_fields, is_json_object, json_kind
 from orderflow.functions.parsing import DECIMAL_PATTERN
 from orderflow.functions.text import lower_trimmed, strip_whitespace, upper_trimmed
 from orderflow.functions.timing import seconds_between
@@ -81,6 +81,7 @@ def classify_events(messages: DataFrame) -> DataFrame:
         "message_id",
         "publish_time",
         (data.isNull() | (data == "")).alias("_no_data"),
+        data.alias("_data"),
         F.try_parse_json(data).alias("_v"),
     )
     d = extract_fields(parsed, "_v", keys)
@@ -103,7 +104,7 @@ def classify_events(messages: DataFrame) -> DataFrame:
         "publish_time",
         "_no_data",
         c("_v").isNull().alias("_not_json"),
-        (json_kind("_v") == "object").alias("_is_object"),
+        is_json_object("_data", "_v").alias("_is_object"),
         F.greatest(*bad_text).alias("_bad_text"),
         (_present("event_timestamp") & ts.isNull()).alias("_bad_ts"),
         (_present("amount") & amount.isNull()).alias("_bad_amount"),
@@ -254,9 +255,10 @@ def attribute_body_mismatches(messages: DataFrame) -> DataFrame:
     is not v1 (exact comparison, NULL equal only to NULL)."""
     c = F.col
     parsed = messages.filter(c("attributes").isNotNull()).select(
-        "message_id", "attributes", F.try_parse_json("data").alias("_v")
+        "message_id", "attributes", "data", F.try_parse_json("data").alias("_v")
     )
-    kinds = observe_outcomes(parsed.withColumn("_kind", json_kind("_v")), "message_kinds", "_kind")
+    kind = F.when(is_json_object("data", "_v"), F.lit("object")).otherwise(F.lit("other"))
+    kinds = observe_outcomes(parsed.withColumn("_kind", kind), "message_kinds", "_kind")
     d = extract_fields(kinds.filter(c("_kind") == "object"), "_v", ["event_type", "source"])
     out = d.select(
         "message_id",

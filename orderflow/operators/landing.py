@@ -2,8 +2,9 @@
 
 Input is a file listing with contents: ``path``, ``modification_time``, ``length`` and
 ``content`` (the bytes), which is what Spark's ``binaryFile`` source produces for a
-landing folder. Everything below is Column expressions on that frame, so files are parsed
-in parallel on the executors; only per-file verdicts are aggregated.
+landing folder. Everything below is Column expressions on that frame: files are split
+into lines where they are read, lines are spread over tasks before their cells are
+parsed, and only per-file verdicts are aggregated.
 
 CSV rules: UTF-8, comma separated, double-quote quoting with doubled quotes as escape,
 CRLF or LF line ends, the first line is the header. Header names bind the columns, in any
@@ -106,17 +107,29 @@ def split_files(files: DataFrame) -> DataFrame:
 
 def records(split: DataFrame) -> DataFrame:
     """One row per data record: path, line (1 = first record after the header) and the
-    eight order columns as text bound by header name."""
-    exploded = split.select(
-        "path", "header", F.posexplode("lines").alias("_pos", "_line")
-    ).select("path", "header", (F.col("_pos") + 1).cast("bigint").alias("line"), _cells(F.col("_line")).alias("_cells"))
+    eight order columns as text bound by header name.
+
+    Splitting a file into lines is cheap and happens where the file was read; the lines
+    (with each order column's position in the header) are then spread by (file, line)
+    before the cells are parsed, so one very large file is parsed by many tasks.
+    """
+    positions = [
+        F.array_position("header", F.lit(name)).cast("int").alias(f"_at_{name}")
+        for name in ORDER_COLUMNS
+    ]
+    exploded = split.select("path", *positions, F.posexplode("lines").alias("_pos", "_line"))
+    spread = exploded.repartition("path", "_pos")
+    parsed = spread.select(
+        "path",
+        (F.col("_pos") + 1).cast("bigint").alias("line"),
+        *[f"_at_{name}" for name in ORDER_COLUMNS],
+        _cells(F.col("_line")).alias("_cells"),
+    )
     cols = []
     for name in ORDER_COLUMNS:
-        idx = F.array_position("header", F.lit(name)).cast("int")
-        cols.append(
-            F.when(idx > 0, _nullify(F.try_element_at("_cells", idx))).alias(name)
-        )
-    return exploded.select("path", "line", *cols)
+        idx = F.col(f"_at_{name}")
+        cols.append(F.when(idx > 0, _nullify(F.try_element_at("_cells", idx))).alias(name))
+    return parsed.select("path", "line", *cols)
 
 
 def read_csv_by_header(files: DataFrame) -> DataFrame:

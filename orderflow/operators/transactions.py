@@ -26,7 +26,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.json import decode_base64_text, extract_fields, json_kind
+from orderflow.functions.json import decode_base64_text, extract_fields, is_json_object, json_kind
 from orderflow.functions.masking import mask_email
 from orderflow.functions.timing import instant
 from orderflow.operators.metrics import observe_outcomes
@@ -159,7 +159,7 @@ def classify_transactions(envelopes: DataFrame, now: datetime | Column) -> DataF
         "message_id",
         "raw_data",
         "outcome",
-        (json_kind("_v") == "object").alias("_is_object"),
+        is_json_object("_text", "_v").alias("_is_object"),
         missing.alias("_missing"),
         _integer("order_id").alias("order_id"),
         _integer("quantity").alias("quantity"),
@@ -249,7 +249,7 @@ def receipts(
 
 def transaction_missing_fields(envelopes: DataFrame) -> DataFrame:
     """For each decoded payload that is a JSON object, the required keys it lacks."""
-    d = _typed_fields(_decoded(envelopes).filter(json_kind("_v") == "object"), REQUIRED_FIELDS)
+    d = _typed_fields(_decoded(envelopes).filter(is_json_object("_text", "_v")), REQUIRED_FIELDS)
     return d.select(
         "id",
         F.filter(
@@ -261,7 +261,7 @@ def transaction_missing_fields(envelopes: DataFrame) -> DataFrame:
 
 def coerce_transaction_numbers(envelopes: DataFrame) -> DataFrame:
     """Strict order_id, quantity and price conversion for complete payload objects."""
-    d = _typed_fields(_decoded(envelopes).filter(json_kind("_v") == "object"), REQUIRED_FIELDS)
+    d = _typed_fields(_decoded(envelopes).filter(is_json_object("_text", "_v")), REQUIRED_FIELDS)
     flagged = d.withColumn(
         "_state",
         F.when(F.greatest(*[_missing(k) for k in REQUIRED_FIELDS]), F.lit("missing_fields")),
@@ -281,7 +281,7 @@ def coerce_transaction_numbers(envelopes: DataFrame) -> DataFrame:
 
 def mask_transaction_emails(envelopes: DataFrame) -> DataFrame:
     """Masked email of each payload object whose email is a string, null or absent."""
-    d = _typed_fields(_decoded(envelopes).filter(json_kind("_v") == "object"), ["email"])
+    d = _typed_fields(_decoded(envelopes).filter(is_json_object("_text", "_v")), ["email"])
     kind = F.col("_k_email")
     return d.filter(kind.isNull() | kind.isin("string", "null")).select(
         "id", F.when(kind == "string", mask_email(F.col("_t_email"))).alias("masked_email")
@@ -295,7 +295,7 @@ def payload_schema_profile(envelopes: DataFrame) -> DataFrame:
     key; the counts then reduce with partial aggregation.
     """
     spark = envelopes.sparkSession
-    objects = _decoded(envelopes).filter(json_kind("_v") == "object").select("_v")
+    objects = _decoded(envelopes).filter(is_json_object("_text", "_v")).select("_v")
     entries = objects.lateralJoin(spark.tvf.variant_explode(F.col("_v").outer()))
     return (
         entries.select("key", json_kind("value").alias("json_type"))
