@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions.json import extract_fields, is_json_object, json_kind
+from orderflow.functions.json import extract_fields, is_json_object
 from orderflow.functions.parsing import DECIMAL_PATTERN
 from orderflow.functions.text import lower_trimmed, strip_whitespace, upper_trimmed
 from orderflow.functions.timing import seconds_between
