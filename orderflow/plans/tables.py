@@ -61,7 +61,7 @@ def read_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.table(spec.name).select(*spec.columns)
 
 
-def laid_out(df: DataFrame, spec: TableSpec) -> DataFrame:
+def laid_out(df: DataFrame, spec: TableSpec, shuffle: bool = True) -> DataFrame:
     """Order rows for writing: range-partition and sort by partition and cluster keys.
 
     Range partitioning gives each task a contiguous slice of the key space, so every
@@ -71,7 +71,9 @@ def laid_out(df: DataFrame, spec: TableSpec) -> DataFrame:
     keys = list(spec.partition_by) + list(spec.cluster_by)
     if not keys:
         return df
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    if shuffle:
+        df = df.repartitionByRange(*keys)
+    return df.sortWithinPartitions(*keys)
 
 
 @contextlib.contextmanager
@@ -85,10 +87,10 @@ def _overwrite_mode(spark: SparkSession, mode: str):
         spark.conf.set(key, before)
 
 
-def _insert(df: DataFrame, spec: TableSpec, overwrite: bool, mode: str) -> None:
+def _insert(df: DataFrame, spec: TableSpec, overwrite: bool, mode: str, shuffle: bool = True) -> None:
     spark = df.sparkSession
     ensure_table(spark, spec)
-    ordered = laid_out(df.select(*spec.columns), spec)
+    ordered = laid_out(df.select(*spec.columns), spec, shuffle)
     with _overwrite_mode(spark, mode):
         ordered.write.insertInto(spec.name, overwrite=overwrite)
 
@@ -98,9 +100,13 @@ def replace_table(df: DataFrame, spec: TableSpec) -> None:
     _insert(df, spec, overwrite=True, mode="static")
 
 
-def overwrite_partitions(df: DataFrame, spec: TableSpec) -> None:
-    """Replace only the partitions that ``df`` has rows for; leave the others untouched."""
-    _insert(df, spec, overwrite=True, mode="dynamic")
+def overwrite_partitions(df: DataFrame, spec: TableSpec, shuffle: bool = True) -> None:
+    """Replace only the partitions that ``df`` has rows for; leave the others untouched.
+
+    ``shuffle=False`` skips the layout shuffle for rows already clustered by the
+    partition keys (for example an aggregate grouped by exactly those keys).
+    """
+    _insert(df, spec, overwrite=True, mode="dynamic", shuffle=shuffle)
 
 
 def append_rows(df: DataFrame, spec: TableSpec) -> None:
