@@ -35,9 +35,17 @@ def sessionize(
     exceeds ``gap_seconds`` (a gap of exactly ``gap_seconds`` continues the session).
     """
     gap = F.lit(gap_seconds * 1_000_000)
-    rows = events.filter(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn(
-        "_day", F.to_date(ts)
+    # The event rows feed several branches (bucket summary, joins, windows). They are
+    # hash-partitioned once on (key, day), which spreads a hot key over its days, and
+    # written once to the session's reliable checkpoint folder, so the upstream work
+    # (parsing, deduplication) runs once and lost executors recompute nothing upstream.
+    rows = (
+        events.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
+        .select(key, ts, "order_id", F.to_date(ts).alias("_day"))
+        .repartition(key, "_day")
     )
+    if events.sparkSession.sparkContext.getCheckpointDir():
+        rows = rows.checkpoint(eager=True)
     by_key = Window.partitionBy(key).orderBy("_day")
     buckets = rows.groupBy(key, "_day").agg(
         F.min(ts).alias("_first"), F.max(ts).alias("_last")
