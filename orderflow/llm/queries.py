@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import bpe, packing, quality, secrets
+from orderflow.llm import bpe, near_duplicates, packing, quality, repeats, secrets
 from orderflow.llm.batches import stored
 
 
@@ -49,3 +49,21 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that a 400-byte string found elsewhere covers, and the rest's digest."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start)
+    return repeats.remove_repeats(docs).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("rest", 256).alias("kept_sha256"),
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to, and whether it represents it."""
+    return near_duplicates.near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
