@@ -120,33 +120,75 @@ def _spanning(least: float):
     return run
 
 
+_MEMBERS = "tile long, id long, component long, left boolean"
+
+
 def _crossing(least: float):
-    """Per block, the likely links between documents of different components."""
+    """Per tile, the documents that may have a link to a document of another component."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.column(0):
-                ids, parts, left = (row.values.field(k).to_numpy(zero_copy_only=False) for k in ("id", "component", "left"))
-                sketches = _matrix(row.values.field("sketch"))
-                right, found = np.flatnonzero(~left), []
+            for tile, row in zip(batch.column(0), batch.column(1), strict=True):
+                members = row.values
+                parts, left = (members.field(k).to_numpy(zero_copy_only=False) for k in ("component", "left"))
+                sketches = _matrix(members.field("sketch"))
+                right, likely = np.flatnonzero(~left), np.zeros(len(parts), bool)
                 for k in np.flatnonzero(left):
                     others = right[parts[right] != parts[k]]
                     linked = others[(sketches[others] == sketches[k]).mean(1) >= least]
-                    found.append((np.full(len(linked), ids[k]), ids[linked]))
+                    likely[linked] = True
+                    likely[k] = len(linked) > 0
+                found = np.flatnonzero(likely)
+                columns = [members.field(k).take(pa.array(found)) for k in ("id", "component", "left")]
+                tiles = pa.array(np.full(len(found), tile.as_py(), np.int64))
+                yield pa.RecordBatch.from_arrays([tiles, *columns], names=["tile", "id", "component", "left"])
+
+    return run
+
+
+def _linking(percent: int):
+    """Per tile, confirmed links that join components; as many as are needed to join them."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.column(0):
+                members = row.values
+                ids, parts, left = (
+                    members.field(k).to_numpy(zero_copy_only=False).copy() for k in ("id", "component", "left")
+                )
+                sets = members.field("shingles")
+                sizes = sets.value_lengths().to_numpy()
+                _, items = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+                starts = np.concatenate(([0], np.cumsum(sizes)))
+                found = []
+                for k in np.flatnonzero(left):
+                    here = np.zeros(len(items), np.int64)
+                    here[items[starts[k] : starts[k + 1]]] = 1
+                    common = np.add.reduceat(here[items], starts[:-1])
+                    near = (100 * common >= percent * (sizes + sizes[k] - common)) & (parts != parts[k])
+                    for part in np.unique(parts[near]):
+                        other = np.flatnonzero(near & (parts == part))[0]
+                        found.append((ids[k : k + 1], ids[other : other + 1]))
+                    parts[np.isin(parts, parts[near])] = parts[k]
                 yield _pairs(found)
 
     return run
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold."""
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+def _shingles(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """``id`` and full shingle set of the documents whose ids are in ``wanted``."""
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         sets = [one.view(np.int64) for _, data, offsets in text_slices(texts) for one in shingle_sets(data, offsets, width)]
         return [pa.array(sets, pa.list_(pa.int64()))]
 
-    sets = stored(with_text_columns(docs.join(wanted, "id"), "text", "shingles array<long>", compute, keep_text=False))
+    chosen = docs.join(wanted.select("id").distinct(), "id")
+    return with_text_columns(chosen, "text", "shingles array<long>", compute, keep_text=False)
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
+    """The pairs whose full shingle sets reach the threshold."""
+    sets = stored(_shingles(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b")), width))
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
     both = both.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
     common = F.size(F.array_intersect("x", "y"))
@@ -165,8 +207,8 @@ def near_duplicates(
 
     Equal sets are one text from the start. Texts meet in the nodes of independent random trees.
     A node first proposes the links of a spanning forest. Once those are confirmed on full sets,
-    only likely links between texts that are still unconnected are tried, so a large group of
-    copies costs a few comparisons for each member and not one for each pair.
+    only texts that may be linked to another component are compared again, by their full sets.
+    No step writes more rows than its nodes have members, however many pairs are alike.
     """
     least = percent / 100 - MARGIN
     plain = docs.select(F.col(key).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
@@ -206,9 +248,12 @@ def near_duplicates(
 
     tiles = side(True).union(side(False)).join(sketches, "id").groupBy("node", "row", "column")
     tiles = tiles.agg(F.sort_array(F.collect_list(F.struct("id", "component", "left", "sketch"))).alias("members"))
-    rest = tiles.select("members").distinct().mapInArrow(_crossing(least), _PAIRS).distinct()
-    rest = stored(rest.join(forest, ["a", "b"], "left_anti"))
-    everything = components(links.union(_confirmed(rest, plain, percent, width)))
+    tiles = tiles.select("members").distinct()
+    tiles = tiles.select(F.xxhash64("members.id", "members.left").alias("tile"), "members")
+    likely = stored(tiles.mapInArrow(_crossing(least), _MEMBERS))
+    rest = likely.join(_shingles(plain, likely, width), "id").groupBy("tile")
+    rest = rest.agg(F.collect_list(F.struct("id", "component", "left", "shingles")).alias("members"))
+    everything = components(links.union(rest.select("members").mapInArrow(_linking(percent), _PAIRS)))
 
     labels = texts.select("print", "id").join(everything, "id", "left")
     labels = labels.select("print", F.coalesce("component", "id").alias("component_id"))

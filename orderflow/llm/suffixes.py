@@ -33,6 +33,7 @@ def suffix_array(symbols: Sequence[int]) -> list[int]:
         for position in by_symbol[symbol]:
             group[position] = new
 
+    left = list(map(len, members))
     previous = [-2] * size  # -2: in a group that is still to come
     current = top
     while current:
@@ -45,6 +46,11 @@ def suffix_array(symbols: Sequence[int]) -> list[int]:
                 previous[position] = found
                 if found >= 0:
                     counts[found] = counts.get(found, 0) + 1
+        if len(counts) == 1:
+            (found,) = counts
+            if left[group[found]] == 1:  # alone in its group, it needs no other
+                current = below[current]
+                continue
         # More copies of this group's prefix make a higher suffix.
         levels = sorted(set(counts.values()), reverse=True)
         for level in levels:
@@ -56,6 +62,7 @@ def suffix_array(symbols: Sequence[int]) -> list[int]:
                     if new is None:
                         new = moved[old] = len(members)
                         members.append([])
+                        left.append(0)
                         higher = above[old]
                         below.append(old)
                         above.append(higher)
@@ -64,6 +71,8 @@ def suffix_array(symbols: Sequence[int]) -> list[int]:
                             below[higher] = new
                     members[new].append(found)
                     group[found] = new
+                    left[old] -= 1
+                    left[new] += 1
         current = below[current]
 
     sizes = [0] * len(members)
