@@ -1,0 +1,68 @@
+"""From raw documents to packed training sequences.
+
+Each stage takes what the one before it kept, as stored Parquet, and returns documents again; the
+last returns the place of every token piece.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderflow.llm.batches import shared_folder, stored
+from orderflow.llm.near_duplicates import near_duplicates
+from orderflow.llm.packing import pack, token_pieces
+from orderflow.llm.quality import judge_quality
+from orderflow.llm.queries import tokenizer_definition
+from orderflow.llm.repeats import remove_repeats
+from orderflow.llm.secrets import redact_secrets
+
+
+def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the documents that pass the quality rules; rows without an id can't be judged and go."""
+    return docs.join(judge_quality(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the document with the smallest id of every group of near-duplicates."""
+    return docs.join(near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+
+
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Cut passages that occur more than once; a character cut in half goes whole."""
+    rest = F.regexp_replace(F.expr("make_valid_utf8(cast(rest as string))"), "�", "")
+    found = remove_repeats(docs.withColumn("_text", F.col("text")))
+    text = F.when(F.size("removed") > 0, rest).otherwise(F.col("_text"))
+    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Replace credentials in the texts by a mark."""
+    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Place the tokens of all documents in as few sequences as possible."""
+    pieces = token_pieces(docs, tokenizer_definition()).withColumn("ids_crc32", F.crc32("token_ids"))
+    return pack(stored(pieces.drop("token_ids")))
+
+
+STAGES = [
+    ("quality rules", drop_low_quality),
+    ("near-duplicates", drop_near_duplicates),
+    ("repeated passages", drop_repeated_passages),
+    ("secrets", hide_secrets),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all stages to the documents in ``folder``."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    to = f"{shared_folder(spark)}/corpus-{uuid.uuid4()}"
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, folder).write.parquet(f"{to}/{number}")
+        docs = spark.read.parquet(f"{to}/{number}")
+    return docs

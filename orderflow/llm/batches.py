@@ -7,7 +7,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,16 +39,22 @@ def with_text_columns(
     return source.mapInArrow(run, out)
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and read it from the shared checkpoint folder from now on.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which all executors share.
 
-    The folder is the session's ``spark.checkpoint.dir``. Only a session whose executors are
-    threads of this process gets a temporary folder where that is unset.
+    Only a session whose executors are threads of this process gets a temporary folder where
+    ``spark.checkpoint.dir`` is unset.
     """
-    context = frame.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = context.getConf().get("spark.checkpoint.dir")
         if folder is None and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="orderflow-"))
+    return context.getCheckpointDir()
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and read it from the shared checkpoint folder from now on."""
+    shared_folder(frame.sparkSession)
     return frame.checkpoint()

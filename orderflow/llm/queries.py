@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import bpe, near_duplicates, packing, quality, repeats, secrets
+from orderflow.llm import bpe, language, near_duplicates, packing, quality, repeats, secrets, top_k, url_rules
 from orderflow.llm.batches import stored
 
 
@@ -67,3 +67,35 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to, and whether it represents it."""
     return near_duplicates.near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document, learned from three quarters of them."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+    model = language.fit_languages(docs.filter("not held_out"))
+    found = language.identify_languages(docs.select("doc_id", "held_out", "text"), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest integer inner products of every hundredth vector with all others."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    values = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
+    rows = rows.filter(F.col("embedding").isNotNull() & F.coalesce(sound, F.lit(False)))
+    return top_k.top_k(rows.select(F.col("vec_id").alias("id"), values.alias("values")), F.col("id") % 100 == 0)
+
+
+URL_RULES = (
+    url_rules.UrlRule("net", "/", "block"),
+    url_rules.UrlRule("example.net", "/en/", "allow"),
+    url_rules.UrlRule("example.com", "/de/", "block"),
+    url_rules.UrlRule("org", "/fr/", "allow"),
+)
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's url."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    return url_rules.judge_urls(pages, URL_RULES).drop("url")
