@@ -25,6 +25,17 @@ def decode_base64_text(c: Column | str) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def parse_json(text: Column | str) -> Column:
+    """The VARIANT of a text that is one JSON value; NULL for any other text.
+
+    The parser ignores what follows a value. Read as an array's first item, with a mark as its
+    second, a value with anything behind it is refused.
+    """
+    mark = "end of the text"
+    whole = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{mark}"]')))
+    return F.when(F.try_variant_get(whole, "$[1]", "string") == mark, F.try_variant_get(whole, "$[0]", "variant"))
+
+
 def field(v: Column | str, key: str) -> Column:
     """The VARIANT value under a top-level key; SQL NULL when the key is absent."""
     return F.try_variant_get(_col(v), f"$['{key}']", "variant")

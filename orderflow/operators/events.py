@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions.json import extract_fields, is_json_object
+from orderflow.functions.json import parse_json, extract_fields, is_json_object
 from orderflow.functions.parsing import DECIMAL_PATTERN
 from orderflow.functions.text import lower_trimmed, strip_whitespace, upper_trimmed
 from orderflow.functions.timing import seconds_between
@@ -82,7 +82,7 @@ def classify_events(messages: DataFrame) -> DataFrame:
         "publish_time",
         (data.isNull() | (data == "")).alias("_no_data"),
         data.alias("_data"),
-        F.try_parse_json(data).alias("_v"),
+        parse_json(data).alias("_v"),
     )
     d = extract_fields(parsed, "_v", keys)
     ts_text = c("_t_event_timestamp")
@@ -255,7 +255,7 @@ def attribute_body_mismatches(messages: DataFrame) -> DataFrame:
     is not v1 (exact comparison, NULL equal only to NULL)."""
     c = F.col
     parsed = messages.filter(c("attributes").isNotNull()).select(
-        "message_id", "attributes", "data", F.try_parse_json("data").alias("_v")
+        "message_id", "attributes", "data", parse_json("data").alias("_v")
     )
     kind = F.when(is_json_object("data", "_v"), F.lit("object")).otherwise(F.lit("other"))
     kinds = observe_outcomes(parsed.withColumn("_kind", kind), "message_kinds", "_kind")
@@ -275,15 +275,15 @@ def attribute_body_mismatches(messages: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers_daily(parsed: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Rows and estimated distinct customers per event day and country (HLL++ sketches,
+def approx_distinct_customers_daily(parsed: DataFrame) -> DataFrame:
+    """Rows and estimated distinct customers per event day and country (sketches exact for small groups,
     merged with partial aggregation)."""
     return (
         parsed.filter(F.col("event_date").isNotNull())
         .groupBy("event_date", "country_code")
         .agg(
             F.count(F.lit(1)).alias("events"),
-            F.approx_count_distinct("customer_id", relative_sd).alias("customers"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(14))), F.lit(0)).alias("customers"),
         )
     )
 

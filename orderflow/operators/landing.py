@@ -47,9 +47,9 @@ NULL_TOKENS = [
 ]
 
 # One CSV cell: a quoted field (doubled quotes inside) or a run of non-comma characters,
-# each preceded by the start of the line or a comma. Possessive quantifiers keep Java's
+# each preceded by a comma; the line gets one in front, so that every match takes a comma. Possessive quantifiers keep Java's
 # regex engine from backtracking (or recursing deeply) on long cells.
-CELL_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+CELL_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 DEFAULT_RAW_TABLE = "retail.orders_raw"
 
@@ -71,7 +71,7 @@ def select_csv_files(files: DataFrame) -> DataFrame:
 
 def _cells(line: Column) -> Column:
     """Split one CSV line into cells, removing quotes and un-doubling inner quotes."""
-    raw = F.regexp_extract_all(line, F.lit(CELL_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL_PATTERN), 1)
     return F.transform(
         raw,
         lambda c: F.when(

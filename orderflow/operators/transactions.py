@@ -26,7 +26,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.json import decode_base64_text, extract_fields, is_json_object, json_kind
+from orderflow.functions.json import parse_json, decode_base64_text, extract_fields, is_json_object, json_kind
 from orderflow.functions.masking import mask_email
 from orderflow.functions.timing import instant
 from orderflow.operators.metrics import observe_outcomes
@@ -89,7 +89,7 @@ def _decoded(envelopes: DataFrame) -> DataFrame:
         no_data.alias("_no_data"),
         F.when(~no_data, decode_base64_text(raw)).alias("_text"),
     )
-    step = step.withColumn("_v", F.try_parse_json("_text"))
+    step = step.withColumn("_v", parse_json("_text"))
     outcome = (
         F.when(F.col("_no_data"), F.lit("no_data"))
         .when(F.col("_v").isNull(), F.lit("undecodable"))

@@ -71,8 +71,11 @@ def laid_out(df: DataFrame, spec: TableSpec, shuffle: bool = True) -> DataFrame:
     keys = list(spec.partition_by) + list(spec.cluster_by)
     if not keys:
         return df
+    if keys == ["load_id"]:
+        return df  # one value in each batch: rows are written where they are
     if shuffle:
-        df = df.repartitionByRange(*keys)
+        # Without cluster keys a day can't be cut by range; rebalancing cuts it by size.
+        df = df.repartitionByRange(*keys) if spec.cluster_by else df.hint("rebalance", *keys)
     return df.sortWithinPartitions(*keys)
 
 

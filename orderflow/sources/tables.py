@@ -2,12 +2,13 @@
 
 Each feed is a Parquet dataset named ``<feed>.parquet`` inside a folder. Batch reads go
 through ``spark.read.parquet`` so filters and column pruning reach the scan. Stream reads
-use the file source on the folder, restricted to the feed's files with ``pathGlobFilter``,
+use the file source on the folder, restricted to the feed's files by a path pattern,
 so new files dropped next to the existing ones become new micro-batches.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -86,6 +87,8 @@ def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC: every date in this library is a UTC date."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # JSON may repeat a key; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def feed_path(folder: str, feed: str) -> str:
@@ -104,20 +107,16 @@ def stream_feed(
     feed: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming read of a feed: every Parquet file named ``<feed>.parquet*`` in ``folder``.
+    """Streaming read of a feed: every file or folder of part files ``<feed>.parquet*`` in ``folder``.
 
     The schema is fixed, so a new file never changes the stream's columns. With
     ``max_files_per_trigger`` each micro-batch takes at most that many new files.
     """
     use_utc(spark)
-    reader = (
-        spark.readStream.schema(FEEDS[feed])
-        .option("pathGlobFilter", f"{feed}.parquet*")
-        .option("recursiveFileLookup", "false")
-    )
+    reader = spark.readStream.schema(FEEDS[feed])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{feed}.parquet*")
 
 
 def work_root(spark: SparkSession) -> str:
@@ -133,7 +132,7 @@ def work_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", master):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="orderflow-")
     spark.sparkContext.setCheckpointDir(root)

@@ -12,13 +12,13 @@ from orderflow.operators.revenue import daily_revenue, revenue_rollup, top_custo
 
 SCHEMA = "order_id string, order_date string, country string, category string, quantity string, price string, status string, email string"
 
-# The five-row sample file of the daily export, with its deliberate defects.
+# Made-up snapshot lines with white space, case and missing-measure defects.
 SAMPLE = [
-    ("1001", "2026-07-01", "fr", "Electronics", "2", "199.99", "PAID", "alice@example.com"),
-    ("1002", "2026-07-01", "DE", "Home", "1", "89.50", "SHIPPED", "bob@example.com"),
-    ("1003", "2026-07-02", " es ", "Gaming", "3", "59.90", "pending", "charlie@example.com"),
-    ("1004", "2026-07-02", "FR", "Electronics", None, "249.00", "PAID", "diane@example.com"),
-    ("1005", "2026-07-03", "IT", "Books", "4", None, "CANCELLED", "eric@example.com"),
+    ("501", "2026-04-11", "pt", "Garden", "3", "12.50", "Paid", "rui@shop.example"),
+    ("502", "2026-04-11", "SE", "Lighting", "2", "23.75", "DELIVERED", "elsa@shop.example"),
+    ("503", "2026-04-12", " at ", "Music", "1", "8.20", "on_hold", "franz@shop.example"),
+    ("504", "2026-04-13", "PT", "Garden", None, "71.00", "paid", "ines@shop.example"),
+    ("505", "2026-04-14", "NO", "Tea", "6", None, "Refunded", "nils@shop.example"),
 ]
 
 
@@ -33,15 +33,15 @@ def revenue_rows(spark, rows):
 
 def test_sample_snapshot(spark):
     cleaned = clean_orders(spark.createDataFrame(SAMPLE, SCHEMA)).orderBy("order_id").collect()
-    assert [r.country for r in cleaned] == ["FR", "DE", "ES", "FR", "IT"]
+    assert [r.country for r in cleaned] == ["PT", "SE", "AT", "PT", "NO"]
     assert cleaned[3].quantity == 0 and cleaned[4].price == 0.0
-    assert cleaned[0].email == "alice@example.com"
+    assert cleaned[0].email == "rui@shop.example"
     assert revenue_rows(spark, SAMPLE) == sorted(
         [
-            ("2026-07-01", "FR", "electronics", 1, 2, 399.98),
-            ("2026-07-01", "DE", "home", 1, 1, 89.5),
-            ("2026-07-02", "ES", "gaming", 1, 3, 179.7),
-            ("2026-07-02", "FR", "electronics", 1, 0, 0.0),
+            ("2026-04-11", "PT", "garden", 1, 3, 37.5),
+            ("2026-04-11", "SE", "lighting", 1, 2, 47.5),
+            ("2026-04-12", "AT", "music", 1, 1, 8.2),
+            ("2026-04-13", "PT", "garden", 1, 0, 0.0),
         ],
         key=str,
     )
@@ -95,7 +95,7 @@ def test_nan_price_makes_revenue_nan(spark):
 def test_rollup_levels(spark):
     df = clean_orders(spark.createDataFrame(SAMPLE + [changed(country=None)], SCHEMA))
     levels = {r.level: r for r in revenue_rollup(df).collect() if r.level in ("total",)}
-    assert levels["total"].units_sold == 2 + 1 + 3 + 0 + 2
+    assert levels["total"].units_sold == 3 + 2 + 1 + 0 + 2
     kinds = {r.level for r in revenue_rollup(df).collect()}
     assert kinds == {"category", "country", "month", "total"}
 

@@ -21,16 +21,16 @@ T0 = datetime(2026, 1, 1, 8, 0, tzinfo=timezone.utc)
 BODY = {
     "event_id": "evt-1",
     "event_type": "order_created",
-    "event_timestamp": "2026-01-01T08:10:00Z",
+    "event_timestamp": "2026-01-01T08:45:30Z",
     "order_id": "O-1",
     "customer_id": "C-1",
-    "item_id": "SKU-1",
-    "item_category": "gaming",
-    "amount": 549.0,
-    "currency": "EUR",
-    "store_id": "S-1",
-    "country_code": "FR",
-    "source": "web",
+    "item_id": "lamp-20",
+    "item_category": "lighting",
+    "amount": 23.75,
+    "currency": "SEK",
+    "store_id": "kiosk-4",
+    "country_code": "SE",
+    "source": "kiosk",
 }
 
 
@@ -69,7 +69,7 @@ def test_typing_and_reasons(spark):
         message(11, body(event_timestamp=None, note="x" * 5000)),
     ]
     c = {r.message_id: r for r in ev.classify_events(frame(spark, rows)).collect()}
-    assert c["m0"].reason is None and c["m0"].amount == Decimal("549.000000000")
+    assert c["m0"].reason is None and c["m0"].amount == Decimal("23.7500000000")
     assert c["m0"].event_date.isoformat() == "2026-01-01"
     assert [c[f"m{i}"].reason for i in (1, 2, 3, 4, 5)] == ["no_data", "no_data", "not_json", "not_object", "bad_type"]
     assert c["m6"].reason is None and c["m6"].amount == Decimal("12.500000000")
@@ -103,7 +103,7 @@ def test_encode_round_trip(spark):
     first = parsed.select(*ev.EVENT_COLUMNS).collect()
     assert sorted(map(tuple, again), key=str) == sorted(map(tuple, first), key=str)
     attrs = [r.attributes for r in encoded.collect()]
-    assert {"event_type": "order_created", "source": "web", "schema_version": "v1"} in attrs
+    assert {"event_type": "order_created", "source": "kiosk", "schema_version": "v1"} in attrs
     assert {"event_type": "order_created", "schema_version": "v1"} in attrs
 
 
@@ -152,9 +152,9 @@ def test_sessions_match_brute_force(spark):
 
 def test_attribute_mismatches(spark):
     rows = [
-        message(0, BODY, attributes={"event_type": "order_created", "source": "web", "schema_version": "v1"}),
-        message(1, BODY, attributes={"event_type": "order_created", "source": "web", "schema_version": "v2"}),
-        message(2, BODY, attributes={"event_type": "Order_Created", "source": "web", "schema_version": "v1"}),
+        message(0, BODY, attributes={"event_type": "order_created", "source": "kiosk", "schema_version": "v1"}),
+        message(1, BODY, attributes={"event_type": "order_created", "source": "kiosk", "schema_version": "v2"}),
+        message(2, BODY, attributes={"event_type": "Order_Created", "source": "kiosk", "schema_version": "v1"}),
         message(3, body(source=None), attributes={"event_type": "order_created", "schema_version": "v1"}),
         message(4, BODY, attributes=None),
     ]
