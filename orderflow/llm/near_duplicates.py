@@ -60,24 +60,33 @@ def sketched(docs: DataFrame, width: int = 5) -> DataFrame:
 
 
 def _nodes(texts: DataFrame) -> DataFrame:
-    """Documents (``id``) by node: branch on selected minwise values until nodes are small."""
+    """Documents (``id``) by node: branch on selected minwise values until nodes are small.
+
+    A child with over half of its parent's documents is a group of like texts, which more values
+    would only copy; it stays whole and is compared in blocks.
+    """
     members = texts.select("id", F.posexplode("tokens").alias("tree", "token"))
-    members = members.select("id", F.xxhash64("tree", "token").alias("node"))
+    members = members.select("id", F.xxhash64("tree", "token").alias("node"), F.lit(None).cast("long").alias("parent"))
     leaves = None
     for level in range(LEVELS + 1):
         sizes = members.groupBy("node").agg(F.count("*").alias("size")).filter("size > 1")
         members = stored(members.join(sizes, "node"))
-        done = members if level == LEVELS else members.filter(F.col("size") <= NODE)
+        final = (F.col("size") <= NODE) | F.coalesce(2 * F.col("size") > F.col("parent"), F.lit(False)) | F.lit(level == LEVELS)
+        done = members.filter(final).drop("parent")
         leaves = done if leaves is None else leaves.union(done)
-        large = members.filter(F.col("size") > NODE)
+        large = members.filter(~final)
         if level == LEVELS or large.isEmpty():
             break
         # Two values, chosen by the node, keep a similar pair together in one child at least.
         chosen = F.explode(F.array(*(F.pmod(F.xxhash64("node", F.lit(k)), F.lit(VALUES)) for k in range(2))))
         members = (
             large.join(texts.select("id", "sketch"), "id")
-            .select("id", "node", "sketch", chosen.alias("place"))
-            .select("id", F.xxhash64("node", "place", F.expr("substring(sketch, int(2 * place + 1), 2)")).alias("node"))
+            .select("id", "node", "size", "sketch", chosen.alias("place"))
+            .select(
+                "id",
+                F.xxhash64("node", "place", F.expr("substring(sketch, int(2 * place + 1), 2)")).alias("node"),
+                F.col("size").alias("parent"),
+            )
             .distinct()
         )
     return stored(leaves)
