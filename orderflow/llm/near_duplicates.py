@@ -14,7 +14,7 @@ from orderflow.llm.batches import stored, with_text_columns
 from orderflow.llm.graph import components
 from orderflow.llm.text import mix, shingle_sets, text_slices
 
-#: Minwise values in a sketch, of 16 bits each.
+#: Minwise values in a sketch, of 8 bits each: unequal ones agree by chance once in 256 times.
 VALUES = 128
 #: Independent trees. A pair at the threshold meets in one tree with probability above 0.8.
 TREES = 10
@@ -29,7 +29,7 @@ _MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, VALUES, dtype=np.uin
 
 
 def _sketches(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """For each set, the minwise values that choose a tree's root node, and a sketch of 16-bit values."""
+    """For each set, the minwise values that choose a tree's root node, and a sketch of 8-bit values."""
     sizes = np.array([max(1, len(one)) for one in sets])
     items = np.concatenate([one if len(one) else np.zeros(1, np.uint64) for one in sets])
     starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
@@ -37,7 +37,7 @@ def _sketches(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     for k, multiplier in enumerate(_MULTIPLIERS):
         least[:, k] = np.minimum.reduceat(items * multiplier, starts)
     least = mix(least)
-    return least[:, :TREES].view(np.int64), (least & np.uint64(0xFFFF)).astype("<u2")
+    return least[:, :TREES].view(np.int64), (least & np.uint64(0xFF)).astype(np.uint8)
 
 
 def sketched(docs: DataFrame, width: int = 5) -> DataFrame:
@@ -84,7 +84,7 @@ def _nodes(texts: DataFrame) -> DataFrame:
             .select("id", "node", "size", "sketch", chosen.alias("place"))
             .select(
                 "id",
-                F.xxhash64("node", "place", F.expr("substring(sketch, int(2 * place + 1), 2)")).alias("node"),
+                F.xxhash64("node", "place", F.expr("substring(sketch, int(place + 1), 1)")).alias("node"),
                 F.col("size").alias("parent"),
             )
             .distinct()
@@ -101,7 +101,7 @@ def _pairs(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
 
 
 def _matrix(sketches: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(sketches.to_pylist()), "<u2").reshape(-1, VALUES)
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, VALUES)
 
 
 def _spanning(least: float):
