@@ -116,9 +116,19 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, most: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """Fit a model on at most ``most`` rows of ``text`` and ``lang``, chosen by a hash of the text."""
+    """Fit a model on at most ``most`` rows of ``text`` and ``lang``, chosen by a hash of the text.
+
+    Only a run of words from anywhere in each chosen text reaches the fit, and copies count once.
+    """
     rows = labelled.filter("text is not null and lang is not null").select("text", "lang")
-    rows = rows.orderBy(F.xxhash64("text")).limit(most).collect()
+    share = min(1.0, 2 * most / max(1, rows.count()))
+    drawn = F.xxhash64("text")
+    words = F.split("text", r"[\x20\x09-\x0D]+")
+    first = F.pmod(F.xxhash64(drawn), F.greatest(F.lit(1), F.size(words) - SAMPLE_WORDS + 1)) + 1
+    chosen = rows.filter(F.pmod(drawn, F.lit(1 << 30)) < share * (1 << 30)).select(
+        drawn.alias("drawn"), F.array_join(F.slice(words, first.cast("int"), SAMPLE_WORDS), " ").alias("text"), "lang"
+    )
+    rows = chosen.distinct().orderBy("drawn", "lang").limit(most).collect()
     return LanguageModel(sorted({row.lang for row in rows})).fit([(row.text, row.lang) for row in rows])
 
 
