@@ -70,6 +70,20 @@ def as_text(v: Column | str) -> Column:
     return F.try_variant_get(_col(v), "$", "string")
 
 
+def with_number_texts(df: DataFrame, text: str, keys: list[str]) -> DataFrame:
+    """After ``extract_fields``: text of fields that are numbers with a fraction of zero kept,
+    as in ``33.0``, which a VARIANT drops. Exponents and further trailing zeros are normalized
+    by the JSON reader."""
+    return df.withColumns(
+        {
+            f"_t_{k}": F.when(F.col(f"_k_{k}") == "number", F.from_json(text, f"`{k}` string")[k]).otherwise(
+                F.col(f"_t_{k}")
+            )
+            for k in keys
+        }
+    )
+
+
 def extract_fields(df: DataFrame, variant: str, keys: list[str]) -> DataFrame:
     """Add, for each top-level key, the field (``_f_<key>``), then its JSON kind
     (``_k_<key>``) and text (``_t_<key>``), each computed once in its own projection so

@@ -20,10 +20,11 @@ from orderflow.functions.parsing import (
 from orderflow.functions.text import lower_trimmed, strip_whitespace, upper_trimmed
 from orderflow.operators.cleaning import (
     ORDER_COLUMNS,
-    clean_order_date,
-    clean_quantity,
+    clean_orders,
     is_eligible,
+    revenue_eligible,
 )
+from orderflow.operators.revenue import daily_revenue
 
 
 def _count_if(cond: Column) -> Column:
@@ -60,61 +61,40 @@ def data_quality_report(raw: DataFrame) -> DataFrame:
     )
 
 
-def layer_row_counts(raw: DataFrame) -> DataFrame:
+def layer_row_counts(
+    raw: DataFrame, cleaned: DataFrame | None = None, revenue: DataFrame | None = None
+) -> DataFrame:
     """Row and unit counts of the raw, cleaned, eligible and daily-revenue layers.
 
-    Computed in one pass: rows are grouped by the daily-revenue key (plus whether the key
-    filter keeps them) with partial aggregation, then reduced to one row. The laws
-    raw >= cleaned >= eligible and eligible units == revenue units are checked inside the
-    query with ``raise_error``, so a violation fails the job that reads the result.
+    Each layer is counted as it is; layers that aren't given are built from the one before.
+    The laws raw >= cleaned >= eligible and eligible units == revenue units are checked inside
+    the query with ``raise_error``, so a violation fails the job that reads the result.
     """
-    kept = F.col("order_id").isNotNull() & F.col("order_date").isNotNull()
-    per_group = (
-        raw.select(
-            kept.alias("kept"),
-            clean_order_date().alias("order_date"),
-            upper_trimmed("country").alias("country"),
-            lower_trimmed("category").alias("category"),
-            is_eligible(lower_trimmed("status")).alias("eligible"),
-            clean_quantity().alias("quantity"),
-        )
-        .groupBy("kept", "order_date", "country", "category")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum("quantity").alias("units"),
-            _count_if(F.col("eligible")).alias("eligible_rows"),
-            F.sum(F.when(F.col("eligible"), F.col("quantity")).otherwise(0)).alias("eligible_units"),
-        )
-    )
-    k = F.col("kept")
-    has_revenue = k & (F.col("eligible_rows") > 0)
-    totals = per_group.agg(
-        F.sum("rows").cast("bigint").alias("raw_rows"),
-        F.sum(F.when(k, F.col("rows")).otherwise(0)).cast("bigint").alias("cleaned_rows"),
-        F.sum(F.when(k, F.col("units"))).cast("bigint").alias("cleaned_units"),
-        F.sum(F.when(k, F.col("eligible_rows")).otherwise(0)).cast("bigint").alias("eligible_rows"),
-        F.sum(F.when(k & (F.col("eligible_rows") > 0), F.col("eligible_units"))).cast("bigint").alias("eligible_units"),
-        _count_if(has_revenue).alias("revenue_rows"),
-        F.sum(F.when(has_revenue, F.col("eligible_units"))).cast("bigint").alias("revenue_units"),
+    cleaned = clean_orders(raw) if cleaned is None else cleaned
+    revenue = daily_revenue(cleaned) if revenue is None else revenue
+
+    def counted(layer: str, rows: DataFrame, units: Column) -> DataFrame:
+        totals = rows.agg(F.count(F.lit(1)).alias("rows"), F.sum(units).cast("bigint").alias("units"))
+        return totals.select(F.lit(layer).alias("layer"), "rows", "units")
+
+    layers = (
+        counted("raw", raw, F.lit(None).cast("bigint"))
+        .union(counted("cleaned", cleaned, F.col("quantity")))
+        .union(counted("eligible", revenue_eligible(cleaned), F.col("quantity")))
+        .union(counted("revenue", revenue, F.col("units_sold")))
+        .agg(F.collect_list(F.struct("layer", "rows", "units")).alias("layers"))
     )
+
+    def of(layer: str, value: str) -> Column:
+        return F.filter("layers", lambda x: x["layer"] == layer)[0][value]
+
     laws = (
-        (F.col("raw_rows") >= F.col("cleaned_rows"))
-        & (F.col("cleaned_rows") >= F.col("eligible_rows"))
-        & F.col("eligible_units").eqNullSafe(F.col("revenue_units"))
+        (of("raw", "rows") >= of("cleaned", "rows"))
+        & (of("cleaned", "rows") >= of("eligible", "rows"))
+        & of("eligible", "units").eqNullSafe(of("revenue", "units"))
     )
-    checked = totals.withColumn(
-        "raw_rows",
-        F.when(laws, F.col("raw_rows")).otherwise(
-            F.raise_error(F.lit("layer row-count laws violated"))
-        ),
-    )
-    layers = F.array(
-        F.struct(F.lit("raw").alias("layer"), F.col("raw_rows").alias("rows"), F.lit(None).cast("bigint").alias("units")),
-        F.struct(F.lit("cleaned").alias("layer"), F.col("cleaned_rows").alias("rows"), F.col("cleaned_units").alias("units")),
-        F.struct(F.lit("eligible").alias("layer"), F.col("eligible_rows").alias("rows"), F.col("eligible_units").alias("units")),
-        F.struct(F.lit("revenue").alias("layer"), F.col("revenue_rows").alias("rows"), F.col("revenue_units").alias("units")),
-    )
-    return checked.select(F.inline(layers))
+    checked = F.when(laws, F.col("layers")).otherwise(F.raise_error(F.lit("layer row-count laws violated")))
+    return layers.select(F.inline(checked))
 
 
 def country_normalization_map(raw: DataFrame) -> DataFrame:
@@ -218,9 +198,20 @@ def duplicate_order_lines(raw: DataFrame) -> DataFrame:
 
 
 def conflicting_order_ids(cleaned: DataFrame) -> DataFrame:
-    """Order ids whose cleaned lines disagree on day, country, customer email or status."""
+    """Order ids whose cleaned lines disagree on day, country, customer email or status.
+
+    Least and greatest values tell which ids disagree; only their lines are counted by
+    distinct value, which copies every line four times.
+    """
+    lines = cleaned.filter(F.col("order_id").isNotNull())
+    differs = [F.min(c) != F.max(c) for c in ("order_date", "country", "email", "status")]
+    disagreeing = (
+        lines.groupBy("order_id")
+        .agg((differs[0] | differs[1] | differs[2] | differs[3]).alias("differs"))
+        .filter("differs")
+    )
     return (
-        cleaned.filter(F.col("order_id").isNotNull())
+        lines.join(disagreeing, "order_id", "left_semi")
         .groupBy("order_id")
         .agg(
             F.count_distinct("order_date").alias("dates"),
@@ -228,11 +219,5 @@ def conflicting_order_ids(cleaned: DataFrame) -> DataFrame:
             F.count_distinct("email").alias("emails"),
             F.count_distinct("status").alias("statuses"),
         )
-        .filter(
-            (F.col("dates") > 1)
-            | (F.col("countries") > 1)
-            | (F.col("emails") > 1)
-            | (F.col("statuses") > 1)
-        )
     )
 

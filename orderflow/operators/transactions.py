@@ -26,7 +26,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.json import parse_json, decode_base64_text, extract_fields, is_json_object, json_kind
+from orderflow.functions.json import (
+    decode_base64_text,
+    extract_fields,
+    is_json_object,
+    json_kind,
+    parse_json,
+    with_number_texts,
+)
 from orderflow.functions.masking import mask_email
 from orderflow.functions.timing import instant
 from orderflow.operators.metrics import observe_outcomes
@@ -148,6 +155,7 @@ def classify_transactions(envelopes: DataFrame, now: datetime | Column) -> DataF
     now_col = now if isinstance(now, Column) else instant(now)
     c = F.col
     d = _typed_fields(_decoded(envelopes), PAYLOAD_FIELDS)
+    d = with_number_texts(d, "_text", ["country", "category", "status"])
     missing = F.filter(
         F.array(*[F.when(_missing(k), F.lit(k)) for k in REQUIRED_FIELDS]),
         lambda x: x.isNotNull(),

@@ -27,6 +27,7 @@ from orderflow.plans.tables import (
     append_rows,
     drop_partitions,
     ensure_table,
+    one_of,
     overwrite_partitions,
     partitions,
     read_table,
@@ -133,35 +134,42 @@ def _partition_dates(spark: SparkSession, spec: TableSpec) -> DataFrame:
     ).toDF("day", "order_date")
 
 
-def refresh_revenue(spark: SparkSession, tables: DailyTables, touched: DataFrame) -> None:
+def _days(rows: DataFrame) -> set:
+    """The distinct order days of some rows: as many as there are day partitions at most."""
+    return {row[0] for row in rows.select("order_date").distinct().collect()}
+
+
+def refresh_revenue(
+    spark: SparkSession, tables: DailyTables, touched: DataFrame, coming: DataFrame | None = None
+) -> None:
     """Recompute revenue for the days in ``touched`` (a frame of order_date values, NULL
     allowed) from the cleaned table, overwrite those day partitions, and drop touched
-    days that no longer have revenue."""
-    days = touched.select("order_date").distinct()
-    cleaned = read_table(spark, tables.cleaned)
-    affected = cleaned.join(
-        days.withColumnRenamed("order_date", "_day"),
-        cleaned["order_date"].eqNullSafe(F.col("_day")),
-        "left_semi",
-    )
+    days that no longer have revenue.
+
+    Only the touched day partitions of the cleaned table are read. ``coming`` holds cleaned
+    rows of these days that the table doesn't have yet."""
+    days = _days(touched)
+    affected = read_table(spark, tables.cleaned).filter(one_of("order_date", days))
+    if coming is not None:
+        affected = affected.unionByName(coming)
     fresh = daily_revenue(affected).persist()
     try:
         overwrite_partitions(fresh, tables.revenue)
-        kept = fresh.select(F.col("order_date").alias("_kept")).distinct()
-        emptied = days.join(kept, days["order_date"].eqNullSafe(F.col("_kept")), "left_anti")
-        stored = _partition_dates(spark, tables.revenue)
-        to_drop = stored.join(emptied, stored["day"].eqNullSafe(emptied["order_date"]), "left_semi")
-        drop_partitions(spark, tables.revenue, to_drop.select(stored["order_date"]))
+        emptied = _partition_dates(spark, tables.revenue).filter(one_of("day", days - _days(fresh)))
+        drop_partitions(spark, tables.revenue, emptied.select("order_date"))
     finally:
         fresh.unpersist()
 
 
 def add_and_refresh(new_rows: DataFrame, tables: DailyTables) -> None:
-    """Append new order rows to the cleaned table and refresh revenue for their days."""
+    """Append new order rows to the cleaned table and refresh revenue for their days.
+
+    Revenue comes first and the rows are appended last, in one write: a run that fails before
+    its end has added none, so it can simply run again."""
     spark = new_rows.sparkSession
     cleaned_new = clean_orders(as_text(new_rows)).persist()
     try:
+        refresh_revenue(spark, tables, cleaned_new, coming=cleaned_new)
         append_rows(cleaned_new, tables.cleaned)
-        refresh_revenue(spark, tables, cleaned_new.select("order_date"))
     finally:
         cleaned_new.unpersist()

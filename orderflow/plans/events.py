@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators import events as ev
 from orderflow.operators.sessions import customer_sessions as sessions_of
-from orderflow.plans.tables import TableSpec, read_table, run_namespace
+from orderflow.plans.tables import TableSpec, append_new, read_table, run_namespace
 from orderflow.sources.tables import read_feed, stream_feed
 from orderflow.streaming import events as event_streams
 
@@ -28,12 +28,28 @@ def encode_event_messages(spark: SparkSession, folder: str) -> DataFrame:
     return ev.encode_event_messages(parse_order_events(spark, folder))
 
 
-def dedupe_order_events(spark: SparkSession, folder: str) -> DataFrame:
+def distinct_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted events with one row per event id."""
     return ev.dedupe_events(parse_order_events(spark, folder))
 
 
+def dedupe_order_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that holds every order event once, after loading the messages into it."""
+    namespace, _ = run_namespace(spark, "eventsonce")
+    return load_events_once(distinct_events(spark, folder), f"{namespace}.orders_by_event")
+
+
+def load_events_once(events: DataFrame, table: str) -> DataFrame:
+    """Add the events (one row per id) that the table lacks, and return the table's rows.
+
+    Copies of an event have the same event day, so a load reads only the days it brings."""
+    spec = TableSpec(table, events.schema, partition_by=("event_date",))
+    append_new(events, spec, "event_id")
+    return read_table(events.sparkSession, spec)
+
+
 def order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.order_lifecycle(dedupe_order_events(spark, folder))
+    return ev.order_lifecycle(distinct_events(spark, folder))
 
 
 def late_order_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,13 +62,13 @@ def event_rows_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions of each customer's events, split by more than 30 minutes of inactivity."""
-    return sessions_of(dedupe_order_events(spark, folder)).select(
+    return sessions_of(distinct_events(spark, folder)).select(
         "customer_id", "session_start", "session_end", "events", "orders"
     )
 
 
 def store_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.store_daily_sales(dedupe_order_events(spark, folder))
+    return ev.store_daily_sales(distinct_events(spark, folder))
 
 
 def attribute_body_mismatches(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +80,7 @@ def approx_distinct_customers_daily(spark: SparkSession, folder: str) -> DataFra
 
 
 def heavy_hitter_items(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.heavy_hitter_items(dedupe_order_events(spark, folder), k=20)
+    return ev.heavy_hitter_items(distinct_events(spark, folder), k=20)
 
 
 def land_order_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ import contextlib
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,14 +65,16 @@ def laid_out(df: DataFrame, spec: TableSpec, shuffle: bool = True) -> DataFrame:
     """Order rows for writing: range-partition and sort by partition and cluster keys.
 
     Range partitioning gives each task a contiguous slice of the key space, so every
-    directory partition receives files from one or two tasks instead of one file per
-    task, and a large partition value is still split across tasks by the cluster keys.
+    directory partition receives files from a few tasks instead of one file per task. A
+    hash of the row is the last key, so a day that holds most rows is cut over many tasks.
+    Tables partitioned by load alone get one value per write; their rows stay where they are.
     """
     keys = list(spec.partition_by) + list(spec.cluster_by)
-    if not keys:
+    if not keys or keys == ["load_id"]:
         return df
     if shuffle:
-        df = df.repartitionByRange(*keys)
+        hashable = [f.name for f in df.schema if not isinstance(f.dataType, (T.MapType, T.VariantType))]
+        df = df.repartitionByRange(*keys, F.xxhash64(*hashable))
     return df.sortWithinPartitions(*keys)
 
 
@@ -114,6 +116,32 @@ def append_rows(df: DataFrame, spec: TableSpec) -> None:
     _insert(df, spec, overwrite=False, mode="static")
 
 
+def one_of(column: str, values: set) -> Column:
+    """Whether a column has one of a few values, of which None stands for NULL.
+
+    On a partition column this is a partition filter, unlike a null-safe join."""
+    found = F.col(column).isin([value for value in values if value is not None])
+    return found | F.col(column).isNull() if None in values else found
+
+
+def append_new(df: DataFrame, spec: TableSpec, key: str) -> None:
+    """Append the rows whose ``key`` the table lacks, so that a load may run again.
+
+    ``df`` has each key once, and a key always comes with the same value of the table's first
+    partition column: only the partitions that new rows name are read.
+    """
+    spark = df.sparkSession
+    ensure_table(spark, spec)
+    part = spec.partition_by[0]
+    new = df.persist()
+    try:
+        named = {row[0] for row in new.select(part).distinct().collect()}
+        stored = read_table(spark, spec).filter(one_of(part, named)).select(F.col(key).alias("_stored"))
+        append_rows(new.join(stored, F.col(key).eqNullSafe(F.col("_stored")), "left_anti"), spec)
+    finally:
+        new.unpersist()
+
+
 def partitions(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """The table's partitions from the catalog, one row per partition, one column per
     partition key (values as text)."""

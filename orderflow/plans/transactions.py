@@ -17,6 +17,8 @@ from orderflow.functions.timing import seconds_between
 from orderflow.operators import transactions as tx
 from orderflow.operators.percentiles import nearest_rank_percentiles
 from orderflow.plans.tables import (
+    TableSpec,
+    append_new,
     drop_partitions,
     partitions,
     read_table,
@@ -82,13 +84,26 @@ def safe_rows_per_event_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_transactions_by_event_id(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored rows with one row per envelope id.
+    """The table that holds every accepted delivery once, after loading the envelopes into it."""
+    namespace, _ = run_namespace(spark, "safeonce")
+    return load_deliveries_once(classified(spark, folder), f"{namespace}.orders_by_delivery")
 
-    ``dropDuplicates`` is an aggregation with partial (map-side) deduplication, so a
-    delivery repeated many times is collapsed before the shuffle.
+
+def load_deliveries_once(deliveries: DataFrame, table: str) -> DataFrame:
+    """Add the accepted deliveries whose id the table lacks, and return the table's rows.
+
+    The table is partitioned by publish day, which all copies of a delivery share, so a load
+    reads the days it brings and no others. ``dropDuplicates`` has a partial (map-side) step:
+    a delivery repeated many times is collapsed before the shuffle.
     """
-    stored = tx.accepted(classified(spark, folder), with_id=True)
-    return stored.dropDuplicates(["id"])
+    rows = (
+        deliveries.filter(F.col("reason").isNull())
+        .select("id", *SAFE_COLUMNS, F.to_date("publish_time").alias("publish_date"))
+        .dropDuplicates(["id"])
+    )
+    spec = TableSpec(table, rows.schema, partition_by=("publish_date",))
+    append_new(rows, spec, "id")
+    return read_table(deliveries.sparkSession, spec).drop("publish_date")
 
 
 def duplicate_transaction_payloads(spark: SparkSession, folder: str) -> DataFrame:
