@@ -16,15 +16,17 @@ from orderflow.llm.batches import with_text_columns
 
 
 class SecretRule(NamedTuple):
-    """A kind of secret: its pattern over bytes, and the least length of its last group.
+    """A kind of secret: its pattern over bytes, the least length of its last group, and its rest.
 
     A pattern without groups counts as a whole. A match that is too short is dropped, but the
-    search goes on behind it.
+    search goes on behind it. ``rest`` matches what belongs to the secret behind the pattern; it
+    has no groups, may use all of ``re``'s syntax and must also match nothing.
     """
 
     kind: str
     pattern: bytes
     least: int = 0
+    rest: bytes = b""
 
 
 ASSIGNMENT = SecretRule(
@@ -34,11 +36,22 @@ ASSIGNMENT = SecretRule(
 )
 ACCESS_KEY = SecretRule("access", rb"AKIA[A-Z0-9]{16,}")
 HEX_KEY = SecretRule("hex", rb"[0-9a-f]{24,}")
+
+# Line ends may be written as \n, as in JSON and source code, and lines may be quoted or indented.
+_BREAK = rb"(?:\r|\\r)?(?:\n|\\n)"
+_MARGIN = rb"[\x20\t>\"',|#*]*+"
+_KEY_LINE = rb"(?:[A-Za-z0-9+/]{16,}+={0,2}|[A-Za-z0-9+/]++={0,2}(?=[\x20\t\"',]*+(?:[\r\n\\]|\Z)))"
+#: The body of a private key up to its END line. Without one, header fields and lines of base64.
+KEY_BODY = (
+    rb"(?:(?:(?!-----(?:BEGIN|END)\x20)[\s\S])*+-----END [A-Z\x20]*PRIVATE KEY-----"
+    rb"|(?:" + _MARGIN + _BREAK + _MARGIN + rb"[A-Za-z-]++:\x20[^\r\n\\]*+)*+"
+    rb"(?:" + _MARGIN + _BREAK + rb")*+(?:" + _MARGIN + rb"(?:" + _BREAK + _MARGIN + rb")?+" + _KEY_LINE + rb")*+)"
+)
 DEFAULT_RULES = (
     ASSIGNMENT,
     ACCESS_KEY,
     HEX_KEY,
-    SecretRule("private_key", rb"-----BEGIN [A-Z\x20]*PRIVATE KEY-----"),
+    SecretRule("private_key", rb"-----BEGIN [A-Z\x20]*PRIVATE KEY-----", rest=KEY_BODY),
     SecretRule("web_token", rb"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
     SecretRule("code_host", rb"gh[oprsu]_[A-Za-z0-9]+", 36),
     SecretRule("chat_host", rb"xox[abprs]-[A-Za-z0-9-]+", 20),
@@ -54,7 +67,7 @@ class SecretFinder:
     def __init__(self, rules: Sequence[SecretRule] = DEFAULT_RULES):
         self.rules = tuple(rules)
         self.scanner = Scanner([rule.pattern for rule in rules])
-        self.patterns = [re.compile(rule.pattern) for rule in rules]
+        self.patterns = [re.compile(rule.pattern + rule.rest) for rule in rules]
 
     def spans(self, data: bytes) -> list[tuple[str, int, int]]:
         """Leftmost non-overlapping matches of each rule as (kind, start, end) in code points.

@@ -35,6 +35,28 @@ def test_secrets(spark):
     assert [r.text for r in clean] == ["a [SECRET] b", None]
 
 
+def test_private_keys_go_with_their_body(spark):
+    # Made-up key material for the test.
+    lines = ["MIIEpAIBAAKCAQEA" + c * 48 for c in "aB7+"] + ["q83vEjRWeJA="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    body = "\n".join(lines)
+    cases = {
+        f"a\n{begin}\n{body}\n{end}\nb": "a\n[SECRET]\nb",
+        f"a {begin}\r\n{fields}{body}\n{end} b {begin}\n{body}\n{end}": "a [SECRET] b [SECRET]",
+        f'{{"key": "{begin}\\n{"\\n".join(lines)}\\n{end}\\n"}}': '{"key": "[SECRET]\\n"}',
+        f"a\n{begin}\n{body}\n\nThe text goes on.": "a\n[SECRET]\n\nThe text goes on.",
+        f"a\n{begin}\n{fields}{body}": "a\n[SECRET]",
+        f"{begin} {' '.join(lines[:4])} and more": "[SECRET] and more",
+        f"Keys begin with {begin} and go on.": "Keys begin with [SECRET] and go on.",
+        f"{begin}\n{body}\n{begin}\n{body}\n{end}\nb": "[SECRET]\n[SECRET]\nb",
+    }
+    clean = secrets.redact_secrets(docs(spark, list(cases))).orderBy("doc_id").collect()
+    assert [r.text for r in clean] == list(cases.values())
+    spans = secrets.find_secrets(docs(spark, [f"a {begin}\n{body}\n{end} b"])).first().spans
+    assert ("private_key", 2, len(f"a {begin}\n{body}\n{end}")) in [tuple(s) for s in spans]
+
+
 def test_encoding_round_trip():
     encoder = bpe.BytePairEncoder(tokenizer_definition())
     texts = ["", "  a  b \n", "naïve 日本<|endoftext|>x", "a" * 500, "we'll\t\tsee 42!"]
