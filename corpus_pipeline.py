@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before it kept, as stored Parquet, and returns documents again; the
-last returns the place of every token piece.
+last returns the place of every token piece. ``row_key`` tells rows apart from the first stage to
+the last, as a ``doc_id`` may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -20,20 +21,34 @@ from orderflow.llm.repeats import remove_repeats
 from orderflow.llm.secrets import redact_secrets
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``row_key``; stored if it is new, so that every reading has the same."""
+    if "row_key" in docs.columns:
+        return docs
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that pass the quality rules; rows without an id can't be judged and go."""
-    return docs.join(judge_quality(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the documents that pass the quality rules."""
+    docs = keyed(docs)
+    kept = judge_quality(docs, key="row_key").filter("kept").select("row_key")
+    return docs.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    return docs.join(near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of every group of near-duplicates: the one with the smallest id, if any has one."""
+    docs = keyed(docs)
+    groups = near_duplicates(docs, key="row_key").select("row_key", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = groups.join(docs.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(kept.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur more than once; a character cut in half goes whole."""
     rest = F.regexp_replace(F.expr("make_valid_utf8(cast(rest as string))"), "�", "")
-    found = remove_repeats(docs.withColumn("_text", F.col("text")))
+    docs = keyed(docs)
+    found = remove_repeats(docs.withColumn("_text", F.col("text")), key="row_key")
     text = F.when(F.size("removed") > 0, rest).otherwise(F.col("_text"))
     return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
@@ -45,8 +60,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place the tokens of all documents in as few sequences as possible."""
-    pieces = token_pieces(docs, tokenizer_definition()).withColumn("ids_crc32", F.crc32("token_ids"))
-    return pack(stored(pieces.drop("token_ids")))
+    docs = keyed(docs).withColumn("_key", F.struct("doc_id", "row_key"))
+    pieces = token_pieces(docs, tokenizer_definition(), key="_key").withColumn("ids_crc32", F.crc32("token_ids"))
+    return pack(stored(pieces.select("_key.*", *pieces.drop("_key", "token_ids").columns)))
 
 
 STAGES = [
