@@ -36,9 +36,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one row of every group of near-duplicates: the one with the smallest id, if any has one."""
+    """Keep one row of every group of texts linked by a similarity of 0.8 or more: the smallest id's, if any has one."""
     docs = keyed(docs)
-    groups = near_duplicates(docs, key="row_key").select("row_key", "component_id")
+    groups = near_duplicates(docs, percent=80, key="row_key").select("row_key", "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     kept = groups.join(docs.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
     return docs.join(kept.select("first.row_key"), "row_key", "left_semi").select(docs.columns)

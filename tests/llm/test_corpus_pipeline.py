@@ -28,3 +28,12 @@ def test_repeated_rows_and_rows_without_an_id_keep_their_text(spark, scratch):
     assert found == sorted((i, " ".join(texts[k])) for k, i in enumerate([1, 0, 0, 2, 2]))
     placed = corpus_pipeline.pack_sequences(spark, docs, scratch).collect()
     assert len({r.row_key for r in placed}) == 5
+
+
+def test_copies_with_a_similarity_of_four_fifths_go(spark, scratch):
+    text = prose(7)
+    near, apart = list(text), list(text)
+    near[30] = near[80] = "new"  # 106 of 126 five-word runs in common
+    apart[20] = apart[50] = apart[80] = "other"  # 101 of 131
+    docs = documents(spark, [(1, text), (2, near), (3, apart)])
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()) == [1, 3]
