@@ -18,6 +18,8 @@ STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n
 FEATURES = ("log_words", "word_length", "symbol_share", "dup_line_share", "repeat_share", "echo_share")
 #: Least spread of each feature, so that a feature that hardly varies doesn't reject by rounding.
 FLOORS = (0.5, 0.5, 0.02, 0.1, 0.08, 0.05)
+#: Documents that a group's wider estimate counts for: its language's, and for that the one of all documents.
+WIDER = 20
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
@@ -104,19 +106,39 @@ def _features() -> list:
     ]
 
 
+def _levels(rows: DataFrame, *columns) -> DataFrame:
+    """Aggregates of each language and source (``own``), of its language (``language``) and of all rows (``all``)."""
+    found = rows.rollup("lang", "source").agg(F.grouping_id().alias("level"), F.struct(*columns).alias("own"))
+    found = stored(found)
+    languages = found.filter("level = 1").select(F.col("lang").alias("_l"), F.col("own").alias("language"))
+    groups = found.filter("level = 0").drop("level").join(languages, F.col("lang").eqNullSafe(F.col("_l"))).drop("_l")
+    return groups.crossJoin(found.filter("level = 3").select(F.col("own").alias("all")))
+
+
+def _blended(value) -> F.Column:
+    """``value`` of a level's aggregates, each level weighted by its ``n`` against the wider one."""
+    found = value(F.col("all"))
+    for level in (F.col("language"), F.col("own")):
+        found = (level["n"] * value(level) + WIDER * found) / (level["n"] + WIDER)
+    return found
+
+
 def _estimate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Centre and inverse scatter of each group from its sums; one row for each group."""
+    """Blended centre and inverse scatter of each group from the sums of its levels; one row for each group."""
     size = len(FEATURES)
     floor = np.diag(np.square(FLOORS))
     upper = np.triu_indices(size)
     for batch in batches:
-        groups = batch.to_pydict()
         centres, inverses = [], []
-        for n, sums, products in zip(groups["n"], groups["sums"], groups["products"], strict=True):
-            centre = np.array(sums) / n
-            scatter = np.zeros((size, size))
-            scatter[upper] = np.array(products) / n
-            scatter = scatter + np.triu(scatter, 1).T - np.outer(centre, centre)
+        for levels in zip(*(batch.column(name).to_pylist() for name in ("all", "language", "own")), strict=True):
+            centre, scatter, wider = np.zeros(size), np.zeros((size, size)), 0
+            for level in levels:
+                n, sums, products = level["n"], np.array(level["sums"]), np.zeros((size, size))
+                products[upper] = level["products"]
+                products = products + np.triu(products, 1).T - np.outer(sums, sums) / max(n, 1)
+                centre = (sums + wider * centre) / max(n + wider, 1)
+                scatter = (products + wider * scatter) / max(n + wider, 1)
+                wider = WIDER
             centres.append(centre.tolist())
             inverses.append(np.linalg.inv(scatter + floor).ravel().tolist())
         yield pa.RecordBatch.from_arrays(
@@ -130,40 +152,47 @@ def with_distances(documents: DataFrame, share: float = 0.75, steps: int = 3) ->
 
     Minimum covariance determinant by concentration steps over all rows: beginning at the
     medians, each step keeps the ``share`` of a group's rows that lie nearest and estimates
-    centre and scatter from them anew. Groups meet only as sums, so none is gathered in a task.
-    Null languages and sources are groups of their own. ``documents`` must be stored rows, as
-    they are read again for every step.
+    centre and scatter from them anew. Medians, the limit of what is near, centres and scatters
+    are blended with those of the language and of all documents, which count as ``WIDER`` rows:
+    a small group is judged by the wider estimate, a large one by its own. Groups meet only as
+    sums, so none is gathered in a task. Null languages and sources are groups of their own.
+    ``documents`` must be stored rows, as they are read again for every step.
     """
     size = len(FEATURES)
-    keys = ["lang", "source"]
     pairs = [(i, j) for i in range(size) for j in range(i, size)]
     rows = documents.withColumn("x", F.array(*_features()))
 
+    def matched(left: DataFrame, groups: DataFrame, *columns: str) -> DataFrame:
+        groups = groups.select(F.col("lang").alias("_l"), F.col("source").alias("_s"), *columns)
+        same = F.col("lang").eqNullSafe(F.col("_l")) & F.col("source").eqNullSafe(F.col("_s"))
+        return left.join(groups, same, "left").drop("_l", "_s")
+
     def joined(estimates: DataFrame) -> DataFrame:
-        groups = estimates.select(F.col("lang").alias("_l"), F.col("source").alias("_s"), "centre", "inverse")
-        found = rows.join(groups, F.col("lang").eqNullSafe(F.col("_l")) & F.col("source").eqNullSafe(F.col("_s")), "left")
+        found = matched(rows, estimates, "centre", "inverse")
         apart = [F.col("x")[i] - F.col("centre")[i] for i in range(size)]
         terms = [apart[i] * apart[j] * F.col("inverse")[i * size + j] for i in range(size) for j in range(size)]
-        return found.withColumn("distance", sum(terms[1:], terms[0])).drop("_l", "_s", "centre", "inverse")
+        return found.withColumn("distance", sum(terms[1:], terms[0])).drop("centre", "inverse")
 
-    medians = rows.groupBy(*keys).agg(
-        F.array(*(F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(size))).alias("centre")
-    )
+    n = F.count("*").alias("n")
+    medians = _levels(rows, n, *(F.percentile_approx(F.col("x")[i], 0.5, 1000).alias(f"x{i}") for i in range(size)))
     start = np.linalg.inv(np.diag(np.square(FLOORS))).ravel().tolist()
-    estimates = medians.withColumn("inverse", F.array(*map(F.lit, start)))
+    estimates = medians.select(
+        "lang",
+        "source",
+        F.array(*(_blended(lambda level, i=i: level[f"x{i}"]) for i in range(size))).alias("centre"),
+        F.array(*map(F.lit, start)).alias("inverse"),
+    )
     for _ in range(steps):
         near = joined(estimates)
-        limits = near.groupBy(*keys).agg(F.percentile_approx("distance", share, 1000).alias("most"))
-        limits = limits.select(F.col("lang").alias("_l"), F.col("source").alias("_s"), "most")
-        kept = near.join(limits, F.col("lang").eqNullSafe(F.col("_l")) & F.col("source").eqNullSafe(F.col("_s")))
-        sums = (
-            kept.filter("distance <= most")
-            .groupBy(*keys)
-            .agg(
-                F.count("*").alias("n"),
-                F.array(*(F.sum(F.col("x")[i]) for i in range(size))).alias("sums"),
-                F.array(*(F.sum(F.col("x")[i] * F.col("x")[j]) for i, j in pairs)).alias("products"),
-            )
+        limits = _levels(near, n, F.percentile_approx("distance", share, 1000).alias("most"))
+        limits = limits.withColumn("most", _blended(lambda level: level["most"]))
+        # A group may have no near row at all; it still needs its estimate.
+        near = matched(near, limits, "most").withColumn("near", (F.col("distance") <= F.col("most")).cast("double"))
+        sums = _levels(
+            near,
+            F.sum("near").alias("n"),
+            F.array(*(F.sum(F.col("near") * F.col("x")[i]) for i in range(size))).alias("sums"),
+            F.array(*(F.sum(F.col("near") * F.col("x")[i] * F.col("x")[j]) for i, j in pairs)).alias("products"),
         )
         # Stored, so that a step doesn't repeat the steps before it.
         estimates = stored(
@@ -179,7 +208,7 @@ def judge_quality(
 
     A document fails the base rules with fewer than ten words, or if more than a fifth of its
     words lie in repeated five-word windows. Others are dropped if their squared distance from
-    their language and source exceeds ``cutoff``.
+    their language and source exceeds ``cutoff``; small groups are judged by wider ones.
     """
     narrow = docs.select(key, text_column, "lang", "source")
     measured = stored(with_statistics(narrow, text_column, keep_text=False))

@@ -101,6 +101,18 @@ def test_quality_statistics(spark):
     assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (11, 12, 1, 1, 10)
 
 
+def test_small_groups_are_judged_by_wider_ones(spark):
+    # Made-up junk, each with a source of its own or few others, among made-up words.
+    r = random.Random(3)
+    words = [["".join(r.choices("abcdefgh", k=r.randrange(3, 9))) for _ in range(r.randrange(40, 200))] for _ in range(90)]
+    rows = [(i, " ".join(w), "en" if i % 3 else None, f"site{i // 2}") for i, w in enumerate(words)]
+    junk = " ".join(f"{'#$%&|<>*' * 3}{i}" for i in range(50))
+    rows += [(100, junk, "en", "alone"), (101, junk, None, None), (102, junk, "en", "site1"), (103, junk, "xx", "other")]
+    found = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert not found.filter("base_failed").count()
+    assert {r.doc_id for r in found.filter("not kept").collect()} == {100, 101, 102, 103}
+
+
 def test_top_k_keeps_ties_by_id(spark):
     rows = spark.createDataFrame([(i, [i % 3, -1, 2, 0]) for i in range(12)], "id long, values array<long>")
     found = top_k.top_k(rows, F.col("id") == 0, k=5).orderBy("rank").collect()
