@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.llm.batches import stored
+
 #: Marks at a line's start, one for each level of quotation, with spaces between or behind them.
 MARKS = r"^((?:>\x20?)*)"
 
@@ -14,13 +16,28 @@ def _print(text) -> F.Column:
     return F.sha2(F.lower(F.trim(F.regexp_replace(text, r"\s+", " "))), 256)
 
 
+def _first_messages(links: DataFrame) -> DataFrame:
+    """``conv_id``, ``turn`` and ``thread``, the message that a chain of ``reply_to`` begins with.
+
+    Each round doubles the links that a row has followed, so rounds grow with the logarithm of
+    the longest chain.
+    """
+    chains = stored(links.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(True).alias("open")))
+    while not chains.filter("open").isEmpty():
+        ahead = chains.select(F.col("conv_id").alias("_c"), F.col("turn").alias("_t"), F.col("thread").alias("_further"))
+        found = chains.join(ahead, (F.col("conv_id") == F.col("_c")) & (F.col("thread") == F.col("_t")), "left")
+        thread = F.coalesce("_further", "thread").alias("thread")
+        chains = stored(found.select("conv_id", "turn", thread, F.col("_further").isNotNull().alias("open")))
+    return chains.drop("open")
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Return ``conv_id``, ``thread``, ``turn``, ``role``, ``reply_to`` and ``text`` for every message.
 
     A run of lines with the same number of ``>`` marks is a quoted passage. Its digest is looked up
     among the own texts of earlier messages of the conversation. ``reply_to`` is the turn of the
-    latest message quoted on the lowest level that is found, else null; ``thread`` the earliest
-    turn quoted on any level, else the message's own. Conversations read in reply order by
+    latest message quoted on the lowest level that is found, else null; ``thread`` the turn
+    that the chain of replies begins with, the message's own if it replies to none. Conversations read in reply order by
     ``thread`` and ``turn``. ``text`` lacks all quoted lines and is null where the message is.
     Repeated rows stay repeated; a null turn or conversation is linked with nothing.
     """
@@ -49,16 +66,9 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     linked = sources.distinct().union(quotes.distinct()).withColumn(
         "origin", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(before)
     )
-    parents = (
-        linked.filter("level > 0 and origin is not null")
-        .groupBy("conv_id", "turn")
-        .agg(F.min(F.struct("level", "origin")).alias("nearest"), F.min("origin").alias("thread"))
-    )
-    return rows.join(parents, ["conv_id", "turn"], "left").select(
-        "conv_id",
-        F.coalesce("thread", "turn").alias("thread"),
-        "turn",
-        "role",
-        F.col("nearest.origin").alias("reply_to"),
-        F.col("own").alias("text"),
+    parents = linked.filter("level > 0 and origin is not null").groupBy("conv_id", "turn")
+    links = stored(parents.agg(F.min(F.struct("level", "origin"))["origin"].alias("reply_to")))
+    links = links.join(_first_messages(links), ["conv_id", "turn"])
+    return rows.join(links, ["conv_id", "turn"], "left").select(
+        "conv_id", F.coalesce("thread", "turn").alias("thread"), "turn", "role", "reply_to", F.col("own").alias("text")
     )

@@ -132,3 +132,15 @@ def test_quotations_link_to_their_origin(spark):
     assert [(r.reply_to, r.thread, r.text) for r in rows.orderBy("turn").collect()] == [
         (None, 0, "Hi  there"), (0, 0, "Hello"), (1, 0, "Bye"), (None, 3, None),
     ]
+
+
+def linked(spark, texts):
+    """Turn, thread and reply_to of made-up messages of one conversation."""
+    turns = [(1, k, "u", text) for k, text in enumerate(texts)]
+    rows = quotations.link_quotations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    return [(r.thread, r.reply_to) for r in rows.orderBy("turn").collect()]
+
+
+def test_threads_go_back_to_the_first_message(spark):
+    chain = ["one", "> one\ntwo", "> two\nthree", "> three\nfour", "> four\nfive", "other", "> other\nsix"]
+    assert linked(spark, chain) == [(0, None), (0, 0), (0, 1), (0, 2), (0, 3), (5, None), (5, 5)]
