@@ -11,9 +11,29 @@ from orderflow.llm.batches import stored
 MARKS = r"^((?:>\x20?)*)"
 
 
-def _print(text) -> F.Column:
-    """A digest of a passage, whatever its case and white space."""
-    return F.sha2(F.lower(F.trim(F.regexp_replace(text, r"\s+", " "))), 256)
+def _runs() -> F.Column:
+    """The unbroken runs of ``lines`` of one level, in order, as (level, text)."""
+    return F.expr(
+        """transform(
+            filter(sequence(0, size(lines) - 1), k -> k = 0 or lines[k].level <> lines[k - 1].level),
+            (a, k) -> struct(lines[a].level as level, a as first))"""
+    )
+
+
+def _run_texts() -> F.Column:
+    """``runs`` with the text of each, from its first line to the next run's."""
+    return F.expr(
+        """transform(runs, (run, k) -> struct(run.level as level, array_join(transform(
+            slice(lines, run.first + 1, coalesce(get(runs, k + 1).first, size(lines)) - run.first), x -> x.line), '\n') as text))"""
+    )
+
+
+def _pieces(text) -> F.Column:
+    """A text as a whole, its paragraphs and its lines, whatever their case and white space: (size, print)."""
+    parts = F.concat(F.array(text), F.split(text, r"\n\s*\n"), F.split(text, r"\n"))
+    plain = F.transform(parts, lambda part: F.lower(F.trim(F.regexp_replace(part, r"\s+", " "))))
+    filled = F.filter(F.array_distinct(plain), lambda part: part != "")
+    return F.transform(filled, lambda part: F.struct(F.length(part).alias("size"), F.sha2(part, 256).alias("print")))
 
 
 def _first_messages(links: DataFrame) -> DataFrame:
@@ -34,12 +54,14 @@ def _first_messages(links: DataFrame) -> DataFrame:
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Return ``conv_id``, ``thread``, ``turn``, ``role``, ``reply_to`` and ``text`` for every message.
 
-    A run of lines with the same number of ``>`` marks is a quoted passage. Its digest is looked up
-    among the own texts of earlier messages of the conversation. ``reply_to`` is the turn of the
-    latest message quoted on the lowest level that is found, else null; ``thread`` the turn
-    that the chain of replies begins with, the message's own if it replies to none. Conversations read in reply order by
-    ``thread`` and ``turn``. ``text`` lacks all quoted lines and is null where the message is.
-    Repeated rows stay repeated; a null turn or conversation is linked with nothing.
+    An unbroken run of lines with the same number of ``>`` marks is a quoted passage. It is looked
+    up among the own texts of earlier messages of the conversation as a whole, by paragraph and by
+    line. The largest piece found names its origin, the latest message that has it, if the sizes of
+    the pieces found sum up to half of the passage at least. ``reply_to`` is the turn of the latest
+    message quoted on the lowest level that is found, else null; ``thread`` the turn that the chain
+    of replies begins with, the message's own if it replies to none. Conversations read in reply
+    order by ``thread`` and ``turn``. ``text`` lacks all quoted lines and is null where the message
+    is. Repeated rows stay repeated; a null turn or conversation is linked with nothing.
     """
     rows = messages.select("conv_id", "turn", "role", "text")
     lines = F.transform(
@@ -53,21 +75,29 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     own = F.array_join(F.transform(F.filter("lines", lambda x: x.level == 0), lambda x: x.line), "\n")
     rows = rows.withColumn("own", F.when(F.col("text").isNotNull(), F.trim(own)))
 
-    levels = F.array_distinct(F.filter(F.transform("lines", lambda x: x.level), lambda level: level > 0))
-    quotes = rows.select("conv_id", "turn", "lines", F.explode(levels).alias("level")).select(
-        "conv_id",
-        "turn",
-        "level",
-        _print(F.expr("array_join(transform(filter(lines, x -> x.level = level), x -> x.line), '\n')")).alias("print"),
+    # The own text counts as a whole too, with the passages it was broken by left out.
+    known = rows.filter("conv_id is not null and turn is not null and text is not null")
+    runs = known.withColumn("runs", _runs()).withColumn("runs", _run_texts())
+    whole = F.array(F.struct(F.lit(0).alias("level"), F.col("own").alias("text")))
+    runs = runs.select("conv_id", "turn", F.posexplode(F.concat(whole, "runs")).alias("run", "passage"))
+    pieces = runs.select(
+        "conv_id", "turn", F.col("passage.level").alias("level"), "run", F.inline(_pieces(F.col("passage.text")))
     )
-    # Sources and quotes of one passage in order of turns: the last source before a quote is its origin.
-    sources = rows.filter("own <> ''").select("conv_id", "turn", F.lit(0).alias("level"), _print(F.col("own")).alias("print"))
+    # Sources and quotes of one piece in order of turns: the last source before a quote is its origin.
+    sources = pieces.filter("level = 0").withColumn("run", F.lit(0)).distinct()
     before = Window.partitionBy("conv_id", "print").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
-    linked = sources.distinct().union(quotes.distinct()).withColumn(
+    linked = sources.union(pieces.filter("level > 0").distinct()).withColumn(
         "origin", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(before)
     )
-    parents = linked.filter("level > 0 and origin is not null").groupBy("conv_id", "turn")
-    links = stored(parents.agg(F.min(F.struct("level", "origin"))["origin"].alias("reply_to")))
+    found = F.when(F.col("origin").isNotNull(), F.col("size"))
+    passages = (
+        linked.filter("level > 0")
+        .groupBy("conv_id", "turn", "level", "run")
+        .agg(F.max("size").alias("all"), F.sum(found).alias("found"), F.max(F.struct(found, "origin"))["origin"].alias("origin"))
+        .filter("origin is not null and 2 * found >= all")
+    )
+    nearest = F.max(F.struct(-F.col("level"), F.col("origin")))["origin"]
+    links = stored(passages.groupBy("conv_id", "turn").agg(nearest.alias("reply_to")))
     links = links.join(_first_messages(links), ["conv_id", "turn"])
     return rows.join(links, ["conv_id", "turn"], "left").select(
         "conv_id", F.coalesce("thread", "turn").alias("thread"), "turn", "role", "reply_to", F.col("own").alias("text")

@@ -144,3 +144,17 @@ def linked(spark, texts):
 def test_threads_go_back_to_the_first_message(spark):
     chain = ["one", "> one\ntwo", "> two\nthree", "> three\nfour", "> four\nfive", "other", "> other\nsix"]
     assert linked(spark, chain) == [(0, None), (0, 0), (0, 1), (0, 2), (0, 3), (5, None), (5, 5)]
+
+
+def test_parts_and_interleaved_quotations_are_found(spark):
+    long = "First point,\nwith a second line.\n\nAnother point.\n\nThe end of it."
+    texts = [
+        long,
+        "Something else.",
+        "> Another point.\nYes.",
+        "> First point,\n> with a second line.\nNo.\n> Something else.\nMaybe.",
+        "> with a second line.\nWhy?",
+        "> No.\n> Maybe.\nSure?",
+        "> Never said by anyone in this place.\n> Yes.\nWell.",
+    ]
+    assert linked(spark, texts) == [(0, None), (1, None), (0, 0), (1, 1), (0, 0), (1, 3), (6, None)]
