@@ -6,14 +6,16 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.llm.batches import with_text_columns
+from orderflow.llm.batches import stored, with_text_columns
 from orderflow.llm.text import Hashes, text_slices, word_spans
 
-#: Documents that a model is fitted on at most, and words taken from each.
+#: Documents that a model is fitted on, shared evenly by the languages; what each language may always
+#: have; and words taken from each document.
 SAMPLE_DOCUMENTS = 3000
+LANGUAGE_DOCUMENTS = 50
 SAMPLE_WORDS = 64
 #: Words in one chain; a longer text is several chains.
 CHAIN = 64
@@ -49,9 +51,9 @@ def _marginals(emissions: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarr
         backward[:, t] = now / now.sum(1, keepdims=True)
     both = forward * backward
     ahead = scores[:, 1:] * backward[:, 1:]
-    pairs = forward[:, :-1, :, None] * step * ahead[:, :, None, :]
-    pairs /= pairs.sum((2, 3), keepdims=True)
-    return both / both.sum(2, keepdims=True), pairs.sum((0, 1))
+    before = forward[:, :-1] / (forward[:, :-1] @ step * ahead).sum(2, keepdims=True)
+    labels = scores.shape[2]
+    return both / both.sum(2, keepdims=True), step * (before.reshape(-1, labels).T @ ahead.reshape(-1, labels))
 
 
 class LanguageModel:
@@ -85,7 +87,8 @@ class LanguageModel:
         flat = features.reshape(-1)
         squares = np.full_like(self.weights, 1e-6)
         for _ in range(steps):
-            found, pairs = _marginals(self.weights[features].sum(2), self.transitions)
+            emissions = sum(self.weights[features[:, :, k]] for k in range(features.shape[2]))
+            found, pairs = _marginals(emissions, self.transitions)
             errors = np.repeat((truth - found).reshape(-1, len(self.labels)), features.shape[2], 0)
             slope = np.stack([np.bincount(flat, e, _BUCKETS) for e in errors.T], 1) / len(features) - 1e-5 * self.weights
             squares += slope**2
@@ -116,19 +119,26 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, most: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """Fit a model on at most ``most`` rows of ``text`` and ``lang``, chosen by a hash of the text.
+    """Fit a model on rows of ``text`` and ``lang``: of every language, the texts with the lowest hashes.
 
-    Only a run of words from anywhere in each chosen text reaches the fit, and copies count once.
+    Each language has an even share of ``most`` rows, or ``LANGUAGE_DOCUMENTS`` if that is more, so
+    every labelled language is learned from a table of any size. Only a run of words from anywhere
+    in each chosen text reaches the fit, and copies count once.
     """
-    rows = labelled.filter("text is not null and lang is not null").select("text", "lang")
-    share = min(1.0, 2 * most / max(1, rows.count()))
-    drawn = F.xxhash64("text")
+    rows = labelled.filter("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("drawn"))
+    texts = stored(rows.select("lang", "drawn").distinct().groupBy("lang").agg(F.count("*").alias("texts")))
+    each = max(LANGUAGE_DOCUMENTS, most // max(1, texts.count()))
+    # About twice as many as are needed, so that few rows of a language meet.
+    share = F.least(F.lit(1.0), 2 * each / F.col("texts"))
+    place = F.pmod("drawn", F.lit(1 << 30))
     words = F.split("text", r"[\x20\x09-\x0D]+")
-    first = F.pmod(F.xxhash64(drawn), F.greatest(F.lit(1), F.size(words) - SAMPLE_WORDS + 1)) + 1
-    chosen = rows.filter(F.pmod(drawn, F.lit(1 << 30)) < share * (1 << 30)).select(
-        drawn.alias("drawn"), F.array_join(F.slice(words, first.cast("int"), SAMPLE_WORDS), " ").alias("text"), "lang"
+    first = F.pmod(F.xxhash64("drawn"), F.greatest(F.lit(1), F.size(words) - SAMPLE_WORDS + 1)) + 1
+    chosen = rows.join(F.broadcast(texts), "lang").filter(place < share * (1 << 30)).select(
+        "drawn", F.array_join(F.slice(words, first.cast("int"), SAMPLE_WORDS), " ").alias("text"), "lang"
     )
-    rows = chosen.distinct().orderBy("drawn", "lang").limit(most).collect()
+    lowest = Window.partitionBy("lang").orderBy(place, "drawn")
+    rows = chosen.distinct().withColumn("rank", F.row_number().over(lowest)).filter(F.col("rank") <= each)
+    rows = rows.orderBy("drawn", "lang").collect()
     return LanguageModel(sorted({row.lang for row in rows})).fit([(row.text, row.lang) for row in rows])
 
 

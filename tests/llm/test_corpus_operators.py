@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from orderflow.llm import bpe, near_duplicates, packing, quality, quotations, repeats, secrets, top_k, url_rules
+from orderflow.llm import bpe, language, near_duplicates, packing, quality, quotations, repeats, secrets, top_k, url_rules
 from orderflow.llm.queries import tokenizer_definition
 from orderflow.llm.suffixes import suffix_array
 from pyspark.sql import functions as F
@@ -158,3 +158,17 @@ def test_parts_and_interleaved_quotations_are_found(spark):
         "> Never said by anyone in this place.\n> Yes.\nWell.",
     ]
     assert linked(spark, texts) == [(0, None), (1, None), (0, 0), (1, 1), (0, 0), (1, 3), (6, None)]
+
+
+def test_rare_languages_are_learned(spark):
+    r = random.Random(4)
+
+    def text(letters):
+        return " ".join("".join(r.choices(letters, k=r.randrange(2, 8))) for _ in range(30))
+
+    common = [(text("abcdefgh"), "aa") for _ in range(1500)]
+    rare = [(text("qrstuvwxyz"[k : k + 4]), f"r{k}") for k in range(6)]
+    model = language.fit_languages(spark.createDataFrame(common + rare + rare, "text string, lang string"), most=100)
+    assert model.labels == ["aa", *(f"r{k}" for k in range(6))]
+    found = language.identify_languages(docs(spark, [text("qrst"), text("vwxy"), text("abcdefgh")]), model)
+    assert [row.lang_pred for row in found.orderBy("doc_id").collect()] == ["r0", "r5", "aa"]
