@@ -17,11 +17,34 @@ from orderflow.llm.text import Hashes, text_slices, word_spans
 SAMPLE_DOCUMENTS = 3000
 LANGUAGE_DOCUMENTS = 50
 SAMPLE_WORDS = 64
+#: Characters taken at most, which matters for texts without spaces.
+SAMPLE_CHARACTERS = 2048
 #: Words in one chain; a longer text is several chains.
 CHAIN = 64
 _BUCKETS = 1 << 16
 
 
+def units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words as in ``word_spans``, but long runs of scripts without spaces in units of 6 to 12 bytes.
+
+    Those scripts have three bytes or more to a character. The features of a unit cover all its bytes.
+    """
+    starts, ends, bounds = word_spans(data, offsets)
+    if not len(starts):
+        return starts, ends, bounds
+    wide = np.concatenate(([0], np.cumsum(data >= 0xE0)))
+    sizes = ends - starts
+    parts = np.where((sizes > 12) & (6 * (wide[ends] - wide[starts]) >= sizes), -(-sizes // 9), 1)
+    before = np.concatenate(([0], np.cumsum(parts)))
+    number = np.arange(before[-1]) - np.repeat(before[:-1], parts)
+    cuts = np.repeat(starts, parts) + number * np.repeat(sizes, parts) // np.repeat(parts, parts)
+    for _ in range(3):  # on to the next character's first byte
+        cuts += (number > 0) & (data[cuts] & 0xC0 == 0x80)
+    behind = np.append(cuts[1:], 0)
+    behind[before[1:] - 1] = ends
+    return cuts, behind, before[bounds]
+
+
 def word_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Feature numbers of every word: itself (lexicon), prefixes and suffixes, and inner three-byte grams."""
     hashes = Hashes(data, lower=True)
@@ -70,7 +93,7 @@ class LanguageModel:
         half, parts, gold = CHAIN // 2, [], []
         for text, label in texts:
             data = np.frombuffer(text.encode(), np.uint8)
-            starts, ends, _ = word_spans(data, np.array([0, len(data)]))
+            starts, ends, _ = units(data, np.array([0, len(data)]))
             if len(starts):
                 first = int(random.integers(0, max(1, len(starts) - SAMPLE_WORDS + 1)))
                 chosen = np.resize(np.arange(first, min(len(starts), first + SAMPLE_WORDS)), SAMPLE_WORDS)
@@ -98,7 +121,7 @@ class LanguageModel:
 
     def word_marginals(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probability of every language for every word, and the documents' bounds in words."""
-        starts, ends, bounds = word_spans(data, offsets)
+        starts, ends, bounds = units(data, offsets)
         if not len(starts):
             return np.zeros((0, len(self.labels)), np.float32), bounds
         features = word_features(data, starts, ends)
@@ -133,9 +156,10 @@ def fit_languages(labelled: DataFrame, most: int = SAMPLE_DOCUMENTS) -> Language
     place = F.pmod("drawn", F.lit(1 << 30))
     words = F.split("text", r"[\x20\x09-\x0D]+")
     first = F.pmod(F.xxhash64("drawn"), F.greatest(F.lit(1), F.size(words) - SAMPLE_WORDS + 1)) + 1
-    chosen = rows.join(F.broadcast(texts), "lang").filter(place < share * (1 << 30)).select(
-        "drawn", F.array_join(F.slice(words, first.cast("int"), SAMPLE_WORDS), " ").alias("text"), "lang"
-    )
+    run = F.array_join(F.slice(words, first.cast("int"), SAMPLE_WORDS), " ")
+    start = F.pmod(F.xxhash64("drawn"), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARACTERS + 1)) + 1
+    chosen = rows.join(F.broadcast(texts), "lang").filter(place < share * (1 << 30)).select("drawn", run.alias("text"), "lang")
+    chosen = chosen.withColumn("text", F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARACTERS)))
     lowest = Window.partitionBy("lang").orderBy(place, "drawn")
     rows = chosen.distinct().withColumn("rank", F.row_number().over(lowest)).filter(F.col("rank") <= each)
     rows = rows.orderBy("drawn", "lang").collect()

@@ -172,3 +172,19 @@ def test_rare_languages_are_learned(spark):
     assert model.labels == ["aa", *(f"r{k}" for k in range(6))]
     found = language.identify_languages(docs(spark, [text("qrst"), text("vwxy"), text("abcdefgh")]), model)
     assert [row.lang_pred for row in found.orderBy("doc_id").collect()] == ["r0", "r5", "aa"]
+
+
+def test_texts_without_spaces_are_read_whole(spark):
+    # Made-up texts that begin and end alike and differ between.
+    r = random.Random(6)
+    letters = {"ja": "あいうえおかきくけこ", "zh": "的一是不了人我在有他"}
+    texts = [("日本語" + "".join(r.choices(letters[k], k=r.randrange(20, 3000))) + "文字", k) for k in letters for _ in range(60)]
+    model = language.fit_languages(spark.createDataFrame(texts[:50] + texts[60:110], "text string, lang string"))
+    rest = texts[50:60] + texts[110:]
+    found = language.identify_languages(docs(spark, [text for text, _ in rest]), model).orderBy("doc_id").collect()
+    assert [row.lang_pred for row in found] == [k for _, k in rest]
+    data = "ab 日本語のとても長い文です internationalization".encode()
+    starts, ends, bounds = language.units(language.np.frombuffer(data, "uint8"), language.np.array([0, len(data)]))
+    parts = [data[a:b].decode() for a, b in zip(starts, ends, strict=True)]
+    assert parts[0] == "ab" and parts[-1] == "internationalization" and "".join(parts[1:-1]) == "日本語のとても長い文です"
+    assert max(len(part.encode()) for part in parts[1:-1]) <= 12 and bounds.tolist() == [0, len(parts)]
