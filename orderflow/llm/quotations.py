@@ -40,14 +40,16 @@ def _first_messages(links: DataFrame) -> DataFrame:
     """``conv_id``, ``turn`` and ``thread``, the message that a chain of ``reply_to`` begins with.
 
     Each round doubles the links that a row has followed, so rounds grow with the logarithm of
-    the longest chain.
+    the longest chain. Rows that have arrived are only looked up.
     """
     chains = stored(links.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(True).alias("open")))
     while not chains.filter("open").isEmpty():
-        ahead = chains.select(F.col("conv_id").alias("_c"), F.col("turn").alias("_t"), F.col("thread").alias("_further"))
-        found = chains.join(ahead, (F.col("conv_id") == F.col("_c")) & (F.col("thread") == F.col("_t")), "left")
-        thread = F.coalesce("_further", "thread").alias("thread")
-        chains = stored(found.select("conv_id", "turn", thread, F.col("_further").isNotNull().alias("open")))
+        ahead = chains.toDF("_c", "_t", "_further", "_open")
+        found = chains.filter("open").join(ahead, (F.col("conv_id") == F.col("_c")) & (F.col("thread") == F.col("_t")), "left")
+        found = found.select(
+            "conv_id", "turn", F.coalesce("_further", "thread").alias("thread"), F.coalesce("_open", F.lit(False)).alias("open")
+        )
+        chains = stored(found.union(chains.filter("not open")))
     return chains.drop("open")
 
 
@@ -84,11 +86,9 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         "conv_id", "turn", F.col("passage.level").alias("level"), "run", F.inline(_pieces(F.col("passage.text")))
     )
     # Sources and quotes of one piece in order of turns: the last source before a quote is its origin.
-    sources = pieces.filter("level = 0").withColumn("run", F.lit(0)).distinct()
+    pieces = pieces.withColumn("run", F.when(F.col("level") > 0, F.col("run")).otherwise(0)).distinct()
     before = Window.partitionBy("conv_id", "print").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
-    linked = sources.union(pieces.filter("level > 0").distinct()).withColumn(
-        "origin", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(before)
-    )
+    linked = pieces.withColumn("origin", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(before))
     found = F.when(F.col("origin").isNotNull(), F.col("size"))
     passages = (
         linked.filter("level > 0")
