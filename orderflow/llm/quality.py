@@ -112,7 +112,7 @@ def _levels(rows: DataFrame, *columns) -> DataFrame:
     found = stored(found)
     languages = found.filter("level = 1").select(F.col("lang").alias("_l"), F.col("own").alias("language"))
     groups = found.filter("level = 0").drop("level").join(languages, F.col("lang").eqNullSafe(F.col("_l"))).drop("_l")
-    return groups.crossJoin(found.filter("level = 3").select(F.col("own").alias("all")))
+    return groups.crossJoin(F.broadcast(found.filter("level = 3").select(F.col("own").alias("all"))))
 
 
 def _blended(value) -> F.Column:
