@@ -8,7 +8,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import bpe, language, near_duplicates, packing, quality, repeats, secrets, top_k, url_rules
+from orderflow.llm import (
+    bpe,
+    language,
+    near_duplicates,
+    packing,
+    phrases,
+    privacy,
+    quality,
+    repeats,
+    secrets,
+    top_k,
+    url_rules,
+)
 from orderflow.llm.batches import stored
 
 
@@ -99,3 +111,21 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's url."""
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
     return url_rules.judge_urls(pages, URL_RULES).drop("url")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return phrases.collocations(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, digest and spans of the personal data in every document, with the terms that disclose it."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    found = privacy.find_personal_data(docs)
+    kinds = list(privacy.PATTERNS)
+    return found.select(
+        "doc_id",
+        *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(privacy.listed_spans(kinds), 256).alias("base_sha256"),
+        privacy.listed_spans(privacy.KINDS).alias("spans"),
+    )

@@ -76,11 +76,13 @@ class Hashes:
         return mix((self.sums[width:] - self.sums[:count]) * self.inverse[:count])
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the number of words before each document's end (from 0)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the number of words before each document's end (from 0).
+
+    ``gaps`` tells for each byte value whether it separates words."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    inside = ~_SPACE[data]
+    inside = ~gaps[data]
     breaks = np.zeros(len(data) + 1, bool)
     breaks[offsets] = True
     first, last = inside.copy(), inside.copy()
