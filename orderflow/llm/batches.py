@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Text that is computed at a time.
+BATCH_BYTES = 8 << 20
+
 
 def with_text_columns(
     frame: DataFrame,
@@ -32,9 +35,11 @@ def with_text_columns(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                columns = [*batch.columns[1:], *compute(batch.column(0))]
-                yield pa.RecordBatch.from_arrays(columns, names=out.names)
+            # Rows of long texts are computed a few at a time.
+            step = max(1, batch.num_rows * BATCH_BYTES // max(BATCH_BYTES, batch.column(0).nbytes))
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], *compute(part.column(0))], names=out.names)
 
     return source.mapInArrow(run, out)
 
@@ -58,3 +63,12 @@ def stored(frame: DataFrame) -> DataFrame:
     """Compute a frame once and read it from the shared checkpoint folder from now on."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+#: Rows that a table sent to all executors may have.
+SENT_ROWS = 100_000
+
+
+def sent_if_small(frame: DataFrame) -> DataFrame:
+    """A stored table of short rows, marked for a broadcast join if it has few; larger ones are joined by a shuffle."""
+    return F.broadcast(frame) if len(frame.limit(SENT_ROWS + 1).select(F.lit(1)).toArrow()) <= SENT_ROWS else frame

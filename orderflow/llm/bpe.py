@@ -21,7 +21,11 @@ from orderflow.llm.batches import with_text_columns
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-CACHED_PIECES = 700_000
+#: Memory that remembered pieces may take, and the longest piece that is remembered, in bytes.
+CACHED_BYTES = 96 << 20
+CACHED_PIECE = 64
+#: Words from this length on are merged one rank at a time, at all its places.
+LONG_WORD = 1024
 _NONE = np.iinfo(np.int64).max
 
 
@@ -53,9 +57,16 @@ class BytePairEncoder:
         self.ranks = np.argsort(keys, kind="stable")
         self.keys = keys[self.ranks]
         self.cache: dict[str, bytes] = {}
+        self.cached_bytes = 0
+        # Where each merge makes a token of its own from earlier ones, no merge makes room for a lower rank.
+        made = {int(token): rank for rank, token in enumerate(self.merged)}
+        parts = zip(keys >> 32, keys & 0xFFFFFFFF, strict=True)
+        self.rising = len(made) == len(keys) and all(
+            made.get(int(a), -1) < rank and made.get(int(b), -1) < rank for rank, (a, b) in enumerate(parts)
+        )
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"cache": {}}
+        return self.__dict__ | {"cache": {}, "cached_bytes": 0}
 
     def _rank(self, left: np.ndarray, right: np.ndarray, there: np.ndarray, size: int) -> np.ndarray:
         """Tree values of pairs: rank times size, to which the position is added; or none."""
@@ -106,7 +117,51 @@ class BytePairEncoder:
         ends = np.cumsum(kept.sum(1)) * 4
         return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _merge_long(self, word: bytes) -> bytes:
+        """Token ids of one long word. The tree names the lowest rank, and all its pairs merge in one step.
+
+        Pairs that share a token give way to the one on their left.
+        """
+        length = len(word)
+        size = 1 << (length - 1).bit_length()
+        tokens = np.append(self.symbols[np.frombuffer(word, np.uint8)], -1)
+        after, before = np.arange(1, length + 2), np.arange(-1, length)
+        tree = np.full(2 * size, _NONE)
+
+        def update(at: np.ndarray) -> None:
+            following = np.minimum(after[at], length)
+            tree[size + at] = self._rank(tokens[at], tokens[following], (tokens[at] >= 0) & (following < length), 1)
+
+        update(np.arange(length))
+        level = size
+        while level > 1:
+            tree[level // 2 : level] = np.minimum(tree[level : 2 * level : 2], tree[level + 1 : 2 * level : 2])
+            level //= 2
+        while (rank := tree[1]) != _NONE:
+            nodes = np.ones(1, np.int64)
+            while nodes[0] < size:
+                nodes = np.stack([2 * nodes, 2 * nodes + 1], 1).ravel()
+                nodes = nodes[tree[nodes] == rank]
+            at = nodes - size
+            starts = np.flatnonzero(np.append(True, after[at[:-1]] != at[1:]))
+            chain = np.repeat(starts, np.diff(np.append(starts, len(at))))
+            at = at[(np.arange(len(at)) - chain) % 2 == 0]
+            gone = after[at]
+            following = after[gone]
+            tokens[at], tokens[gone] = self.merged[rank], -1
+            after[at] = following
+            before[np.minimum(following, length)] = at
+            last = before[at]
+            changed = np.unique(np.concatenate([at, gone, last[last >= 0]]))
+            update(changed)
+            node = changed + size
+            while node[0] > 1:
+                node = node >> 1
+                node = node[np.append(True, node[1:] != node[:-1])]
+                tree[node] = np.minimum(tree[2 * node], tree[2 * node + 1])
+        return tokens[tokens >= 0].astype("<u4").tobytes()
+
+    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
         """Encode pieces that the cache lacks, all their words together."""
         split = []
         for piece in pieces:
@@ -124,12 +179,18 @@ class BytePairEncoder:
         for word in words:
             sizes.setdefault(1 << max(1, (len(word.encode()) - 1).bit_length()), []).append(word)
         for size, group in sizes.items():
+            if size > LONG_WORD and self.rising:
+                words.update((word, self._merge_long(word.encode())) for word in group)
+                continue
             step = max(1, (1 << 16) // size)
             for k in range(0, len(group), step):
                 part = group[k : k + step]
                 words.update(zip(part, self._merge([word.encode() for word in part], size), strict=True))
-        for piece, found in zip(pieces, split, strict=True):
-            self.cache[piece] = b"".join([words[word] for word in found])
+        learned = {piece: b"".join([words[word] for word in found]) for piece, found in zip(pieces, split, strict=True)}
+        short = {piece: ids for piece, ids in learned.items() if len(piece) <= CACHED_PIECE}
+        self.cached_bytes += sum(map(len, short)) + sum(map(len, short.values())) + 200 * len(short)
+        self.cache.update(short)
+        return learned
 
     def _pieces(self, text: str) -> list[str]:
         """Cut a text before spaces that follow a character other than white space.
@@ -153,15 +214,16 @@ class BytePairEncoder:
         ids = list(map(self.cache.get, pieces))
         missing = [k for k, found in enumerate(ids) if found is None]
         if missing:
-            self._learn(list({pieces[k] for k in missing}))
+            learned = self._learn(list({pieces[k] for k in missing}))
             for k in missing:
-                ids[k] = self.cache[pieces[k]]
+                ids[k] = learned[pieces[k]]
         return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text; special tokens that stand in a text are recognised."""
-        if len(self.cache) > CACHED_PIECES:
+        if self.cached_bytes > CACHED_BYTES:
             self.cache.clear()
+            self.cached_bytes = 0
         pieces, ends = [], []
         for text in texts:
             if any(map(text.__contains__, self.special)):
@@ -196,10 +258,13 @@ def text_groups(texts: list[str], most: int = 1 << 20):
         yield group
 
 
-def encode_texts(docs: DataFrame, definition: str, text_column: str = "text", keep_text: bool = True) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, definition: str, text_column: str = "text", keep_text: bool = True, decode: bool = False
+) -> DataFrame:
     """Add ``token_ids``: the ids of each whole text as little-endian unsigned 32-bit integers.
 
-    ``definition`` is the tokenizer file's content. Null and empty texts have no ids.
+    ``definition`` is the tokenizer file's content. Null and empty texts have no ids. With ``decode``, the text
+    that the ids stand for comes back as ``decoded``, from the same pass.
     """
     encoder = BytePairEncoder(definition)
 
@@ -207,11 +272,13 @@ def encode_texts(docs: DataFrame, definition: str, text_column: str = "text", ke
         whole = ["" if text is None else text for text in texts.to_pylist()]
         gc.disable()  # millions of short-lived strings and no reference cycles
         try:
-            return [pa.array([ids for group in text_groups(whole) for ids in encoder.encode(group)], pa.binary())]
+            ids = [one for group in text_groups(whole) for one in encoder.encode(group)]
+            return [pa.array(ids, pa.binary()), *([pa.array(map(encoder.decode, ids), pa.string())] if decode else [])]
         finally:
             gc.enable()
 
-    return with_text_columns(docs, text_column, "token_ids binary", compute, keep_text)
+    schema = "token_ids binary" + ", decoded string" * decode
+    return with_text_columns(docs, text_column, schema, compute, keep_text)
 
 
 def decode_texts(encoded: DataFrame, definition: str, keep_ids: bool = True) -> DataFrame:

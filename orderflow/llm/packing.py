@@ -146,13 +146,13 @@ def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length") -> Dat
     plan = spark.sparkContext.broadcast({k: np.array(sorted(v)) for k, v in by_length.items()})
 
     before = Window.partitionBy("_length").orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_length", "_share", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
+    offsets = sizes.select("_length", "_share", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("places before"))
     own = Window.partitionBy(length, "_share").orderBy(F.xxhash64(*(F.col(f"`{n}`") for n in pieces.columns)))
     numbered = (
         rows.withColumn("_rank", F.row_number().over(own) - 1)
         .withColumnRenamed("_share", "_own")
         .join(offsets, (F.col(length) == F.col("_length")) & (F.col("_own") == F.col("_share")))
-        .withColumn("_rank", F.col("_rank") + F.col("_before"))
+        .withColumn("_rank", F.col("_rank") + F.col("places before"))
         .select(*rows.drop("_share").columns, "_rank")
     )
     kept = numbered.columns[:-1]

@@ -23,7 +23,7 @@ from orderflow.llm.text import Hashes, mix, owners, text_slices, word_spans
 #: Phrases in one trie. More of them are dealt to several tries, each with a pass of its own.
 TRIE_PHRASES = 1_000_000
 #: Keys that a task gathers before it adds up equal ones.
-GATHERED = 1 << 22
+GATHERED = 1 << 21
 MOST_WORDS = 4
 
 _BREAKS = np.zeros(256, bool)
@@ -33,71 +33,66 @@ _GAPS[[9, 32]] = True
 
 
 class PhraseTrie:
-    """A double-array trie over word numbers: state ``s`` goes to ``base[s] + word`` if ``check`` there is ``s``.
+    """A double-array trie: state ``s`` goes to ``base[s] + symbol`` if ``check`` there is ``s``.
 
     ``phrases`` has a row of word hashes for each phrase, padded with zeros. ``item`` is the row
-    that a state accepts, or -1.
+    that a state accepts, or -1. The first word's number names a state by itself; every further word
+    takes two symbols, its number's digits, so that the children of a state stand close together.
     """
 
     def __init__(self, phrases: np.ndarray):
         self.words = np.unique(phrases[phrases != 0])
         count = len(self.words)
+        self.digit = max(2, int(np.ceil(np.sqrt(count))))
         codes = np.searchsorted(self.words, phrases)
-        self.base = np.ones(count + 1, np.int32)
-        self.check = np.full(count + 1, -1, np.int32)
-        self.taken = np.zeros(count + 1, bool)
+        self.base = np.zeros(count, np.int32)
+        self.check = np.full(count, -1, np.int32)
         random = np.random.default_rng(len(phrases))
-        states = np.zeros(len(phrases), np.int64)
-        accepted = np.full(len(phrases), -1, np.int64)
-        live = np.arange(len(phrases))
-        for depth in range(phrases.shape[1]):
-            live = live[phrases[live, depth] != 0]
-            if not len(live):
-                break
-            edges, place = np.unique(states[live] * count + codes[live, depth], return_inverse=True)
-            parents, symbols = np.divmod(edges, count)
-            if depth:
-                self._place(parents, symbols, count, random)
-            slots = self.base[parents] + symbols
-            self.check[slots] = parents
-            self.taken[slots] = True
-            states[live] = slots[place.ravel()]
-            accepted[live] = states[live]
+        states = codes[:, 0].copy()
+        for depth in range(1, phrases.shape[1]):
+            live = np.flatnonzero(phrases[:, depth])
+            for symbols in np.divmod(codes[live, depth], self.digit):
+                edges, place = np.unique(states[live] * self.digit + symbols, return_inverse=True)
+                if len(edges):
+                    states[live] = self._place(*np.divmod(edges, self.digit), random)[place.ravel()]
         self.item = np.full(len(self.check), -1, np.int32)
-        self.item[accepted] = np.arange(len(phrases))
-        del self.taken
+        self.item[states] = np.arange(len(phrases))
 
-    def _place(self, parents: np.ndarray, symbols: np.ndarray, count: int, random: np.random.Generator) -> None:
-        """Give every parent a base at which the places of all its children are free, the largest families first."""
+    def _place(self, parents: np.ndarray, symbols: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """Give every parent a base at which the places of all its children are free; returns these places."""
         first = np.flatnonzero(np.append(True, parents[1:] != parents[:-1]))
         sizes = np.diff(np.append(first, len(parents)))
         order = np.argsort(-sizes, kind="stable")
-        self._grow(2 * len(parents) + count)
+        # Large families get a stretch of their own, whose gaps smaller ones fill.
+        large = order[sizes[order] * 8 >= self.digit]
+        self.base[parents[first[large]]] = len(self.check) + self.digit * np.arange(len(large))
+        self._grow(self.digit * (len(large) + 1) + len(parents))
+        own = self.base[parents] > 0
+        self.check[self.base[parents[own]] + symbols[own]] = parents[own]
+        order = order[len(large) :]
         while len(order):
-            # Families of similar size try together; a family gives way to those before it.
+            # Families of similar size try together; one that meets another tries again.
             now = order[sizes[order] * 2 >= sizes[order[0]]]
-            waiting = order[len(now) :]
+            order = order[len(now) :]
             while len(now):
                 own = sizes[now]
                 family = np.repeat(np.arange(len(now)), own)
-                inside = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
-                bases = random.integers(count + 1, len(self.check) - count, len(now))
-                slots = bases[family] + symbols[first[now][family] + inside]
-                _, winners = np.unique(slots, return_index=True)
-                good = np.zeros(len(slots), bool)
-                good[winners] = True
-                placed = np.bincount(family[good & ~self.taken[slots]], minlength=len(now)) == own
+                edge = first[now][family] + np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
+                bases = random.integers(len(self.words), len(self.check) - self.digit, len(now))
+                slots = bases[family] + symbols[edge]
+                free = np.zeros(len(slots), bool)
+                free[np.unique(slots, return_index=True)[1]] = True
+                placed = np.bincount(family[free & (self.check[slots] < 0)], minlength=len(now)) == own
                 self.base[parents[first[now[placed]]]] = bases[placed]
-                self.taken[slots[placed[family]]] = True
-                if placed.mean() < 0.1:
-                    self._grow(len(self.check) // 2 + count)
+                self.check[slots[placed[family]]] = parents[edge[placed[family]]]
                 now = now[~placed]
-            order = waiting
+                if placed.mean() < 0.1:
+                    self._grow(len(self.check) // 4 + self.digit)
+        return self.base[parents] + symbols
 
     def _grow(self, more: int) -> None:
         self.base = np.append(self.base, np.zeros(more, np.int32))
         self.check = np.append(self.check, np.full(more, -1, np.int32))
-        self.taken = np.append(self.taken, np.zeros(more, bool))
 
     def matches(self, words: np.ndarray, joined: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length, the positions where a phrase of that length starts, and its items.
@@ -107,20 +102,20 @@ class PhraseTrie:
         codes = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         known = self.words[codes] == words
         at = np.flatnonzero(known)
-        states = codes[at] + 1
+        states = codes[at]
         length = 1
         while len(at):
             items = self.item[states]
             accepted = items >= 0
             yield length, at[accepted], items[accepted]
-            last = at + length - 1
-            on = joined[last]
-            at, states, following = at[on], states[on], last[on] + 1
-            on = known[following]
-            at, states, symbols = at[on], states[on], codes[following[on]]
-            targets = self.base[states] + symbols
-            on = (self.base[states] > 1) & (self.check[np.minimum(targets, len(self.check) - 1)] == states)
-            at, states = at[on], targets[on]
+            on = joined[at + length - 1]
+            at, states = at[on], states[on]
+            on = known[at + length] & (self.base[states] > 0)
+            at, states = at[on], states[on]
+            for digit in range(2):
+                targets = self.base[states] + np.divmod(codes[at + length], self.digit)[digit]
+                on = self.check[targets] == states
+                at, states = at[on], targets[on]
             length += 1
 
 

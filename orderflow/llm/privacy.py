@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.batches import stored
+from orderflow.llm.batches import sent_if_small, stored
 
 #: Start of a run of some characters: at the end of the match before, or behind any other character.
 _RUN = r"(?:\G|(?<![{0}]))[{0}]"
@@ -123,7 +123,7 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
 
 
-def disclosing_terms(found: DataFrame, text_column: str = "text", share: float = 0.8, support: int = 3) -> DataFrame:
+def disclosing_terms(found: DataFrame, text_column: str = "text", share: float = 0.8, support: int = 5) -> DataFrame:
     """Terms that disclose a protected entity: ``term``, ``kind``, ``disclosure`` and ``times``.
 
     ``found`` comes from ``find_entities``. A term of at least three characters is judged by its occurrences within
@@ -145,12 +145,12 @@ def disclosing_terms(found: DataFrame, text_column: str = "text", share: float =
     pairs = near.select("kind", "entity", F.explode("company").alias("term")).filter(F.length("term") >= 3)
     pairs = stored(pairs.groupBy("kind", "entity", "term").agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= support))
 
-    # How often these terms stand anywhere.
-    wanted = pairs.select("term").distinct()
-    texts = found.select(F.explode(_words(F.col(text_column).cast("string"))).alias("term"))
-    total = texts.groupBy("term").agg(F.count("*").alias("n_term"))
-    counts = total.join(wanted, "term", "left_semi")
-    size = total.agg(F.greatest(F.sum("n_term"), F.lit(1)).alias("size"))
+    # How often these terms stand anywhere; all other words are counted together.
+    wanted = stored(pairs.select(F.col("term").alias("wanted")).distinct())
+    words = found.select(F.explode(_words(F.col(text_column).cast("string"))).alias("term"))
+    words = words.join(sent_if_small(wanted), F.col("term") == F.col("wanted"), "left")
+    counts = stored(words.groupBy(F.col("wanted").alias("term")).agg(F.count("*").alias("n_term")))
+    size = counts.agg(F.coalesce(F.sum("n_term"), F.lit(1)).alias("size"))
     judged = pairs.join(counts, "term").join(entities, ["kind", "entity"]).join(F.broadcast(size))
     information = F.log2(F.col("size") / F.col("n_entity"))
     shared = F.log2(F.col("size") * F.col("n_both") / (F.col("n_term").cast("double") * F.col("n_entity")))
@@ -165,12 +165,13 @@ def _with_terms(found: DataFrame, text_column: str, share: float, support: int)
     text = F.col(text_column).cast("string")
     # Which terms a text holds depends on the text alone, so copies are looked up once.
     words = found.select(F.xxhash64(text).alias("hash of the text"), F.explode(F.array_distinct(_words(text))).alias("term"))
-    held = words.join(terms.select("term"), "term").groupBy("hash of the text").agg(F.sort_array(F.collect_set("term")).alias("held terms"))
+    held = words.join(sent_if_small(terms.select("term")), "term").groupBy("hash of the text")
+    held = sent_if_small(stored(held.agg(F.sort_array(F.collect_set("term")).alias("held terms"))))
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}_])(?:"), F.array_join("held terms", "|"), F.lit(r")(?![\p{L}\p{N}_])"))
     return found.withColumn("hash of the text", F.xxhash64(text)).join(held, "hash of the text", "left").withColumn("pattern of terms", pattern).drop("hash of the text", "held terms")
 
 
-def find_personal_data(docs: DataFrame, text_column: str = "text", share: float = 0.8, support: int = 3) -> DataFrame:
+def find_personal_data(docs: DataFrame, text_column: str = "text", share: float = 0.8, support: int = 5) -> DataFrame:
     """Add the columns of ``find_entities`` and ``term``: occurrences of disclosing terms, anywhere in the texts."""
     marked = _with_terms(find_entities(docs, text_column), text_column, share, support)
     marked = marked.withColumn("searched text", F.coalesce(F.col(text_column).cast("string"), F.lit("")))
@@ -186,7 +187,7 @@ def listed_spans(kinds: list[str]) -> Column:
     return F.array_join(F.concat(*each), ",")
 
 
-def sanitize(docs: DataFrame, text_column: str = "text", share: float = 0.8, support: int = 3) -> DataFrame:
+def sanitize(docs: DataFrame, text_column: str = "text", share: float = 0.8, support: int = 5) -> DataFrame:
     """Replace personal data by its kind, as in ``[EMAIL]``, then generalise or remove the terms that disclose it.
 
     A disclosing number becomes ``[NUMBER]`` and a capitalised word ``[NAME]``; other disclosing terms go. Null texts

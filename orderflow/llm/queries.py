@@ -52,9 +52,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the text decoded from them, for every document."""
-    definition = tokenizer_definition()
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    decoded = bpe.decode_texts(bpe.encode_texts(docs, definition, keep_text=False), definition)
+    decoded = bpe.encode_texts(docs, tokenizer_definition(), keep_text=False, decode=True)
     return decoded.select(
         "doc_id",
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),

@@ -81,8 +81,9 @@ def repeated_strings(pieces: list[bytes], whole: np.ndarray, width: int) -> list
     data = np.frombuffer(b"".join(pieces), np.uint8)
     offsets = np.concatenate(([0], np.cumsum(list(map(len, pieces)))))
     hashes = Hashes(data)
-    starts, _, bounds = word_spans(data, offsets)
-    # A symbol is a word with the white space behind it; the last of each piece stands alone.
+    # A symbol is a word with the white space behind it, or what a piece begins with; each piece's last stands alone.
+    starts = np.union1d(word_spans(data, offsets)[0], offsets[:-1])
+    bounds = np.searchsorted(starts, offsets)
     ends = np.append(starts[1:], len(data))
     last = bounds[1:][np.diff(bounds) > 0] - 1
     _, symbols = np.unique(hashes.spans(starts, ends), return_inverse=True)
@@ -241,30 +242,33 @@ def repeated_ranges(docs: DataFrame, width: int = 400) -> DataFrame:
     )
 
 
-def remove_repeats(docs: DataFrame, width: int = 400, key: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, width: int = 400, key: str = "doc_id", text_column: str = "text", least_words: int = 0
+) -> DataFrame:
     """Add ``removed``, ``n_bytes`` and ``rest``: each text without its repeated strings.
 
     Every byte goes that lies in a ``width``-byte string which also starts anywhere else in the
     column, in the same text included. ``removed`` lists the maximal removed byte runs, ``rest``
     the remaining bytes joined. A null text is empty, and rows with a null key keep their text.
-    Columns of these names are replaced.
+    Columns of these names are replaced. Runs of fewer than ``least_words`` words stay.
     """
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text_column).cast("string").alias("text"))
-    covered = repeated_ranges(texts, width).groupBy(F.col("key").alias("_key"))
-    covered = covered.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_ranges"))
-    joined = docs.join(covered, docs[key] == covered["_key"], "left").drop("_key")
-    source = joined.withColumn("_source", F.struct(F.col(text_column).cast("binary").alias("text"), "_ranges"))
+    covered = repeated_ranges(texts, width).groupBy(F.col("key").alias("key of the ranges"))
+    covered = covered.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("covered ranges"))
+    joined = docs.join(covered, docs[key] == covered["key of the ranges"], "left").drop("key of the ranges")
+    source = joined.withColumn("text and ranges", F.struct(F.col(text_column).cast("binary").alias("text"), "covered ranges"))
 
     def compute(rows: pa.Array) -> list[pa.Array]:
         removed, sizes, rests = [], [], []
         for row in rows:
-            data, ranges = (row["text"].as_py() or b""), (row["_ranges"].as_py() or [])
+            data, ranges = (row["text"].as_py() or b""), (row["covered ranges"].as_py() or [])
             runs: list[dict] = []
             for found in ranges:
                 if runs and found["start"] <= runs[-1]["end"]:
                     runs[-1]["end"] = max(runs[-1]["end"], found["end"])
                 else:
                     runs.append(dict(found))
+            runs = [run for run in runs if not least_words or len(data[run["start"] : run["end"]].split()) >= least_words]
             edges = [0, *(x for run in runs for x in (run["start"], run["end"])), len(data)]
             removed.append(runs)
             sizes.append(len(data))
@@ -273,4 +277,4 @@ def remove_repeats(docs: DataFrame, width: int = 400, key: str = "doc_id", text_
         return [pa.array(removed, kind), pa.array(sizes, pa.int64()), pa.array(rests, pa.binary())]
 
     added = "removed array<struct<start:int,end:int>>, n_bytes long, rest binary"
-    return with_text_columns(source.drop("_ranges", text_column), "_source", added, compute, keep_text=False)
+    return with_text_columns(source.drop("covered ranges", text_column), "text and ranges", added, compute, keep_text=False)

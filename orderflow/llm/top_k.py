@@ -26,6 +26,26 @@ def _best(scores: np.ndarray, ids: np.ndarray, allowed: np.ndarray, k: int) -> n
     return at[np.lexsort((ids[at], -scores[at]))][:k]
 
 
+def _matrix(values: pa.Array, size: int) -> np.ndarray:
+    """Whole numbers of all vectors as rows, with zeros behind shorter ones."""
+    lengths = values.value_lengths().to_numpy()
+    out = np.zeros((len(values), size), np.int64)
+    out[np.arange(size) < lengths[:, None]] = values.flatten().to_numpy()
+    return out
+
+
+def _products(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Exact inner products of all rows, if they fit 64 bits and no number is beyond 2**40.
+
+    Floating-point products are exact while they stay small, so large numbers are multiplied by parts.
+    """
+    most = [float(max(abs(int(z.min(initial=0))), int(z.max(initial=0)))) for z in (x, y)]
+    if most[0] * most[1] * x.shape[1] < 2**53:
+        return (x.astype(np.float64) @ y.T.astype(np.float64)).astype(np.int64)
+    (a, b), (c, d) = ((z >> 20, z & 0xFFFFF) for z in (x, y))
+    return (_products(a, c) << 40) + ((_products(a, d) + _products(b, c)) << 20) + _products(b, d)
+
+
 def _scan(k: int, gather: bool):
     """Score a block of queries against a block of vectors, part by part.
 
@@ -38,9 +58,10 @@ def _scan(k: int, gather: bool):
             for queries, rows in zip(batch.column(0), batch.column(1), strict=True):
                 asked, there = queries.values, rows.values
                 asked_ids, ids = asked.field("id").to_numpy(), there.field("id").to_numpy()
-                x, y = (np.array(v.field("values").to_pylist(), np.float64) for v in (asked, there))
+                size = max(v.field("values").value_lengths().to_numpy().max(initial=0) for v in (asked, there))
+                x, y = (_matrix(v.field("values"), size) for v in (asked, there))
                 cuts = asked.field("cutoff").to_numpy(zero_copy_only=False)
-                parts = [a @ b.T for a, b in zip(np.array_split(x, PARTS, 1), np.array_split(y, PARTS, 1), strict=True)]
+                parts = [_products(a, b) for a, b in zip(np.array_split(x, PARTS, 1), np.array_split(y, PARTS, 1), strict=True)]
                 out = []
                 for q, own in enumerate(asked_ids):
                     others = ids != own
@@ -63,8 +84,9 @@ def _scan(k: int, gather: bool):
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """The ``k`` highest inner products of every query with all other rows, ties to smaller ids.
 
-    ``vectors`` has ``id`` (long, unique) and ``values`` (whole numbers, equally many). Returns
-    ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
+    ``vectors`` has ``id`` (long, unique) and ``values`` (whole numbers). Returns ``query_id``, ``rank`` (from 1),
+    ``vec_id`` and ``score``. Shorter vectors count as if zeros followed, so an empty one scores 0. Scores are
+    exact 64-bit integers for components of up to 2**40.
 
     First each part of the dimensions names its best entries in every block, and the k-th best of
     their full scores is a safe cutoff. An entry whose total reaches it has a part that reaches an

@@ -188,3 +188,29 @@ def test_texts_without_spaces_are_read_whole(spark):
     parts = [data[a:b].decode() for a, b in zip(starts, ends, strict=True)]
     assert parts[0] == "ab" and parts[-1] == "internationalization" and "".join(parts[1:-1]) == "日本語のとても長い文です"
     assert max(len(part.encode()) for part in parts[1:-1]) <= 12 and bounds.tolist() == [0, len(parts)]
+
+
+def test_top_k_is_exact_for_large_numbers_and_uneven_vectors(spark):
+    r = random.Random(8)
+    vectors = {i: [r.randrange(-(2**30), 2**30) for _ in range(r.choice([0, 3, 7, 7, 7]))] for i in range(60)}
+    rows = spark.createDataFrame(list(vectors.items()), "id long, values array<long>")
+    found = top_k.top_k(rows, F.col("id") % 9 == 0, k=4).orderBy("query_id", "rank").collect()
+    expected = []
+    for q in range(0, 60, 9):
+        scores = {i: sum(a * b for a, b in zip(vectors[q], vectors[i])) for i in vectors if i != q}
+        expected += [(q, i, scores[i]) for i in sorted(scores, key=lambda i: (-scores[i], i))[:4]]
+    assert [(x.query_id, x.vec_id, x.score) for x in found] == expected
+
+
+def test_white_space_passages_and_long_words(spark):
+    r = random.Random(9)
+    blank = "".join(r.choices(" \t", k=500))
+    rows = repeats.remove_repeats(docs(spark, ["a" + blank + "b", "c" + blank + "d", " " * 900])).orderBy("doc_id").collect()
+    assert [bytes(row.rest) for row in rows] == [b"ab", b"cd", b""]
+    tokenizers = pytest.importorskip("tokenizers")
+    library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["".join(r.choices(letters, k=3000)) for letters in ("a", "ab", "abcdefghijklmnopqrstuvwxyz", "theinrstaoé")]
+    encoder = bpe.BytePairEncoder(tokenizer_definition())
+    assert encoder.rising
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids == b"".join(i.to_bytes(4, "little") for i in library.encode(text, add_special_tokens=False).ids)

@@ -37,3 +37,10 @@ def test_copies_with_a_similarity_of_four_fifths_go(spark, scratch):
     apart[20] = apart[50] = apart[80] = "other"  # 101 of 131
     docs = documents(spark, [(1, text), (2, near), (3, apart)])
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()) == [1, 3]
+
+
+def test_shared_passages_of_over_fifty_words_go(spark, scratch):
+    shared = {size: prose(size, size) for size in (30, 55, 60, 90)}
+    rows = [(10 * size + k, prose(1000 * size + k, 80) + passage + prose(5_000_000 + 1000 * size + k, 80)) for size, passage in shared.items() for k in range(3)]
+    left = corpus_pipeline.drop_repeated_passages(spark, documents(spark, rows), scratch).collect()
+    assert {size: sum(" ".join(p[1:-1]) in row.text for row in left) for size, p in shared.items()} == {30: 3, 55: 0, 60: 0, 90: 0}
