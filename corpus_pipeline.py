@@ -45,10 +45,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that occur more than once; a character cut in half goes whole."""
+    """Cut passages of fifty words or more that occur more than once; a character cut in half goes whole.
+
+    Few passages of that many words have less than 180 bytes.
+    """
     rest = F.regexp_replace(F.expr("make_valid_utf8(cast(rest as string))"), "�", "")
     docs = keyed(docs)
-    found = remove_repeats(docs.withColumn("_text", F.col("text")), key="row_key")
+    found = remove_repeats(docs.withColumn("_text", F.col("text")), width=180, key="row_key", least_words=50)
     text = F.when(F.size("removed") > 0, rest).otherwise(F.col("_text"))
     return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
