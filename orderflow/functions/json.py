@@ -71,16 +71,19 @@ def as_text(v: Column | str) -> Column:
 
 
 def with_number_texts(df: DataFrame, text: str, keys: list[str]) -> DataFrame:
-    """After ``extract_fields``: text of fields that are numbers with a fraction of zero kept,
-    as in ``33.0``, which a VARIANT drops. Exponents and further trailing zeros are normalized
-    by the JSON reader."""
+    """After ``extract_fields``: the text of fields that are numbers, exactly as the payload writes them.
+
+    A VARIANT keeps a number's value alone. An unescaped key with a colon stands in front of a number
+    only where it is a key, here or in a nested object, so the last number of equal value is taken.
+    """
+
+    def written(k: str) -> Column:
+        found = F.regexp_extract_all(text, F.lit(rf'(?<!\\)"{k}"[ \t\n\r]*+:[ \t\n\r]*+(-?[0-9][0-9.eE+-]*+)'), F.lit(1))
+        value = F.try_variant_get(F.col(f"_f_{k}"), "$", "double")
+        return F.try_element_at(F.filter(found, lambda number: number.try_cast("double") == value), F.lit(-1))
+
     return df.withColumns(
-        {
-            f"_t_{k}": F.when(F.col(f"_k_{k}") == "number", F.from_json(text, f"`{k}` string")[k]).otherwise(
-                F.col(f"_t_{k}")
-            )
-            for k in keys
-        }
+        {f"_t_{k}": F.when(F.col(f"_k_{k}") == "number", F.coalesce(written(k), f"_t_{k}")).otherwise(F.col(f"_t_{k}")) for k in keys}
     )
 
 

@@ -7,7 +7,7 @@ into lines where they are read, lines are spread over tasks before their cells a
 parsed, and only per-file verdicts are aggregated.
 
 CSV rules: UTF-8, comma separated, double-quote quoting with doubled quotes as escape,
-CRLF or LF line ends, the first line is the header. Header names bind the columns, in any
+line ends inside quotes, CRLF, LF or CR behind a record, the first record is the header. Header names bind the columns, in any
 order; absent order columns are NULL; columns outside the eight order columns are ignored
 when reading but make the ingest reject the file. Empty lines are skipped. A cell is NULL
 when it is empty or exactly one of the missing-value tokens below; other text keeps its
@@ -46,10 +46,15 @@ NULL_TOKENS = [
     "null",
 ]
 
-# One CSV cell: a quoted field (doubled quotes inside) or a run of non-comma characters,
-# each preceded by a comma; the line gets one in front, so that every match takes a comma. Possessive quantifiers keep Java's
-# regex engine from backtracking (or recursing deeply) on long cells.
-CELL_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# One CSV cell: a quoted part (doubled quotes and line ends inside) with what follows it, or plain
+# characters. Possessive quantifiers keep Java's regex engine from backtracking (or recursing
+# deeply) on long cells.
+_QUOTED = r'"(?:[^"]++|"")*+"?+'
+_CELL = rf"(?:{_QUOTED})?+[^,\r\n]*+"
+# A record is a run of cells; it ends at a line end outside of quotes.
+RECORD_PATTERN = rf"{_CELL}(?:,{_CELL})*+"
+# A record gets a comma in front, so that every match of a cell takes one.
+CELL_PATTERN = rf",({_CELL})"
 
 DEFAULT_RAW_TABLE = "retail.orders_raw"
 
@@ -69,16 +74,16 @@ def select_csv_files(files: DataFrame) -> DataFrame:
     return files.select("path", file_name().alias("file_name"), is_csv_name().alias("selected"))
 
 
-def _cells(line: Column) -> Column:
-    """Split one CSV line into cells, removing quotes and un-doubling inner quotes."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL_PATTERN), 1)
-    return F.transform(
-        raw,
-        lambda c: F.when(
-            c.startswith('"') & c.endswith('"') & (F.length(c) >= 2),
-            F.regexp_replace(c.substr(F.lit(2), F.length(c) - 2), '""', '"'),
-        ).otherwise(c),
-    )
+def _unquoted(cell: Column) -> Column:
+    """A cell without its quotes: doubled ones inside become one, text behind them stays."""
+    inside = F.regexp_replace(F.regexp_extract(cell, r'^"((?:[^"]++|"")*+)', 1), '""', '"')
+    return F.concat(inside, F.regexp_replace(cell, f"^{_QUOTED}", ""))
+
+
+def _cells(record: Column) -> Column:
+    """Split one CSV record into cells."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL_PATTERN), 1)
+    return F.transform(raw, lambda c: F.when(c.startswith('"'), _unquoted(c)).otherwise(c))
 
 
 def _nullify(cell: Column) -> Column:
@@ -86,21 +91,22 @@ def _nullify(cell: Column) -> Column:
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """Selected files with their header cells and data lines.
+    """Selected files with their header cells and data records.
 
-    Adds ``header`` (array of names) and ``lines`` (non-empty data lines, in order).
+    Adds ``header`` (array of names) and ``lines`` (the text of each data record, in order).
+    Records end at line ends outside of quotes; empty lines are skipped.
     """
     text = F.regexp_replace(F.col("content").cast("string"), r"^\x{FEFF}", "")
-    lines = F.split(text, r"\r?\n")
+    found = F.filter(F.regexp_extract_all(text, F.lit(RECORD_PATTERN), F.lit(0)), lambda record: record != "")
     return (
         files.filter(is_csv_name())
-        .select("path", "modification_time", "length", lines.alias("_lines"))
+        .select("path", "modification_time", "length", found.alias("_records"))
         .select(
             "path",
             "modification_time",
             "length",
-            _cells(F.get("_lines", 0)).alias("header"),
-            F.filter(F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0))), lambda l: l != "").alias("lines"),
+            _cells(F.coalesce(F.get("_records", 0), F.lit(""))).alias("header"),
+            F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0))).alias("lines"),
         )
     )
 
@@ -137,7 +143,7 @@ def read_csv_by_header(files: DataFrame) -> DataFrame:
     return records(split_files(files))
 
 
-def conform(recs: DataFrame) -> DataFrame:
+def conform(recs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bind text records to the raw order schema by name and type.
 
     order_id and quantity: integral text (sign, digits, optional zero fraction, white
@@ -172,6 +178,7 @@ def conform(recs: DataFrame) -> DataFrame:
         "status",
         "email",
         bad.alias("bad_columns"),
+        *keep,
     )
 
 
@@ -225,9 +232,9 @@ def rejected_csv_files(verdicts: DataFrame) -> DataFrame:
 
 
 def loaded_rows(conformed: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Typed rows of the files that load (no reject reason)."""
+    """Typed rows of the files that load (no reject reason), with their path and line."""
     ok = verdicts.filter(F.col("reason").isNull()).select("path")
-    return conformed.join(ok, "path", "left_semi").select(*ORDER_COLUMNS)
+    return conformed.join(ok, "path", "left_semi").select("path", "line", *ORDER_COLUMNS)
 
 
 def file_audit(

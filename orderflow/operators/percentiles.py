@@ -19,6 +19,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.sources.tables import stored
+
 
 def nearest_rank_percentiles(
     df: DataFrame,
@@ -34,11 +36,9 @@ def nearest_rank_percentiles(
         if not 0 < q <= 1 or math.isnan(q):
             raise ValueError("quantiles must lie in (0, 1]")
     rows = df.select(group, value).filter(F.col(value).isNotNull())
-    ranged = rows.repartitionByRange(group, value).withColumn("_block", F.spark_partition_id())
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        # Both the block sizes and the local ranks read these rows; a reliable checkpoint
-        # computes them (and their block ids) once.
-        ranged = ranged.checkpoint(eager=True)
+    # Both the block sizes and the local ranks read these rows; a reliable checkpoint
+    # computes them (and their block ids) once.
+    ranged = stored(rows.repartitionByRange(group, value).withColumn("_block", F.spark_partition_id()))
     in_block = Window.partitionBy("_block", group).orderBy(value)
     whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = ranged.select(

@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.sources.tables import stored
+
 
 def sessionize(
     events: DataFrame,
@@ -39,13 +41,11 @@ def sessionize(
     # hash-partitioned once on (key, day), which spreads a hot key over its days, and
     # written once to the session's reliable checkpoint folder, so the upstream work
     # (parsing, deduplication) runs once and lost executors recompute nothing upstream.
-    rows = (
+    rows = stored(
         events.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
         .select(key, ts, "order_id", F.to_date(ts).alias("_day"))
         .repartition(key, "_day")
     )
-    if events.sparkSession.sparkContext.getCheckpointDir():
-        rows = rows.checkpoint(eager=True)
     by_key = Window.partitionBy(key).orderBy("_day")
     buckets = rows.groupBy(key, "_day").agg(
         F.min(ts).alias("_first"), F.max(ts).alias("_last")

@@ -21,6 +21,7 @@ Reject reasons, the first failing check winning:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -126,8 +127,8 @@ def _falsy(k: str) -> Column:
     )
 
 
-def _integer(k: str) -> Column:
-    kind, text = F.col(f"_k_{k}"), strip_whitespace(F.col(f"_t_{k}"))
+def _integer(k: str, repair: Callable[[Column], Column] = lambda text: text) -> Column:
+    kind, text = F.col(f"_k_{k}"), repair(strip_whitespace(F.col(f"_t_{k}")))
     return (
         F.when(kind.isin("number", "boolean"), F.try_variant_get(F.col(f"_f_{k}"), "$", "long"))
         .when(kind == "string", F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint")))
@@ -143,15 +144,29 @@ def _number(k: str) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
-def classify_transactions(envelopes: DataFrame, now: datetime | Column) -> DataFrame:
+# Texts of integers that only a replay reads: order ids with their prefix, quantities with a fraction.
+REPAIRED_INTEGERS = {
+    "order_id": lambda text: F.regexp_replace(text, r"^O-(?=[0-9]+\z)", ""),
+    "quantity": lambda text: F.regexp_replace(text, r"^([0-9]+)\.[0-9]+\z", "$1"),
+}
+
+
+def classify_transactions(
+    envelopes: DataFrame,
+    now: datetime | Column,
+    repairs: dict[str, Callable[[Column], Column]] | None = None,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """Every delivery with its reject reason (NULL when accepted), missing fields, and the
     normalized, masked safe-table values.
 
     ``now`` is the ingestion instant: a UTC ``datetime`` or a timestamp Column. It stamps
     ``ingested_at`` and replaces a falsy event_time. Output columns: id, publish_time,
-    message_id, raw_data, reason, missing_fields, event_time_defaulted and the safe
-    columns.
+    message_id, raw_data, reason, missing_fields, event_time_defaulted, the safe
+    columns and those named in ``keep``. ``repairs`` change the text of order_id or quantity
+    before it is read as an integer.
     """
+    repairs = repairs or {}
     now_col = now if isinstance(now, Column) else instant(now)
     c = F.col
     d = _typed_fields(_decoded(envelopes), PAYLOAD_FIELDS)
@@ -169,8 +184,7 @@ def classify_transactions(envelopes: DataFrame, now: datetime | Column) -> DataF
         "outcome",
         is_json_object("_text", "_v").alias("_is_object"),
         missing.alias("_missing"),
-        _integer("order_id").alias("order_id"),
-        _integer("quantity").alias("quantity"),
+        *(_integer(k, *([repairs[k]] if k in repairs else [])).alias(k) for k in ("order_id", "quantity")),
         _number("price").alias("_price"),
         (c("_k_email").isin("number", "boolean") & ~_falsy("email")).alias("_email_bad"),
         _falsy("event_time").alias("_et_falsy"),
@@ -182,6 +196,7 @@ def classify_transactions(envelopes: DataFrame, now: datetime | Column) -> DataF
         lower_trimmed(c("_t_category")).alias("category"),
         lower_trimmed(c("_t_status")).alias("status"),
         F.when(c("_k_email") == "string", mask_email(c("_t_email"))).alias("email"),
+        *keep,
     ).withColumn("price", c("_price").try_cast("decimal(38,9)"))
     reason = (
         F.when(c("outcome") == "no_data", F.lit("no_data"))
@@ -219,6 +234,7 @@ def classify_transactions(envelopes: DataFrame, now: datetime | Column) -> DataF
         "email",
         now_col.alias("ingested_at"),
         F.to_date(event_time).alias("event_date"),
+        *keep,
     )
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from orderflow.operators.cleaning import ORDER_COLUMNS, clean_orders
 from orderflow.operators.revenue import daily_revenue
 from orderflow.plans.tables import (
+    NULL_PARTITION,
     TableSpec,
     append_rows,
     drop_partitions,
@@ -58,7 +59,6 @@ REVENUE_SCHEMA = T.StructType(
     ]
 )
 REVENUE_COLUMNS = ["order_date", "country", "category", "order_count", "units_sold", "revenue"]
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)

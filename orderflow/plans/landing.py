@@ -9,7 +9,7 @@ from orderflow.operators import landing
 from orderflow.operators.cleaning import ORDER_COLUMNS
 from orderflow.plans import daily
 from orderflow.plans.tables import read_table, run_namespace
-from orderflow.sources.tables import read_feed, stream_feed
+from orderflow.sources.tables import read_feed, stored, stream_feed
 from orderflow.streaming import csv_arrivals
 
 RAW_DESTINATION = landing.DEFAULT_RAW_TABLE
@@ -32,8 +32,14 @@ def conform_csv_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    split = landing.split_files(files(spark, folder))
-    return landing.file_verdicts(split, landing.conform(landing.records(split)))
+    return parsed_files(files(spark, folder))[1]
+
+
+def parsed_files(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed records of all selected files and the files' verdicts; files are parsed once for both."""
+    split = landing.split_files(landed)
+    conformed = stored(landing.conform(landing.records(split)))
+    return conformed, landing.file_verdicts(split.drop("lines"), conformed)
 
 
 def rejected_csv_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,9 +66,7 @@ def skip_redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def loaded_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows the CSV ingest loads from the landed files (batch form)."""
-    split = landing.split_files(files(spark, folder))
-    conformed = landing.conform(landing.records(split))
-    return landing.loaded_rows(conformed, landing.file_verdicts(split, conformed))
+    return landing.loaded_rows(*parsed_files(files(spark, folder))).select(*ORDER_COLUMNS)
 
 
 def ingest_csv_arrivals(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,8 +13,10 @@ location, so managed tables live on shared storage. Layout follows each spec:
 from __future__ import annotations
 
 import contextlib
+import threading
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,10 @@ from pyspark.sql import types as T
 from orderflow.sources.tables import new_run_folder
 
 
+#: How the catalog names the partition of NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A stored table: qualified name, column schema and physical layout."""
@@ -57,8 +63,43 @@ def ensure_table(spark: SparkSession, spec: TableSpec, location: str | None = No
 
 
 def read_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    """The table with its columns in declared order (partition columns are stored last)."""
-    return spark.table(spec.name).select(*spec.columns)
+    """The table with its columns in declared order (partition columns are stored last).
+
+    Loads that ``compaction`` has merged into others are left out, even where their files are still there.
+    """
+    rows = spark.table(spec.name).select(*spec.columns)
+    hidden = reduce(Column.__or__, (same_partition(part) for part in hidden_partitions(spark, spec)), F.lit(False))
+    return rows.filter(~hidden)
+
+
+MERGED = "merged-"
+MERGE_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in ("event_date", "load_id", "merged_into")])
+
+
+def merge_log(spec: TableSpec) -> TableSpec:
+    """Which loads of a day another one has taken in; a merge counts from the moment that it stands here."""
+    return TableSpec(f"{spec.name}_merges", MERGE_SCHEMA)
+
+
+def hidden_partitions(spark: SparkSession, spec: TableSpec) -> list[dict]:
+    """Existing partitions whose rows count elsewhere: merged loads, and merges that never finished.
+
+    There are none but while a merge runs, after one that was stopped, or after a replay of a merged load.
+    """
+    log = merge_log(spec)
+    if spec.partition_by != ("event_date", "load_id") or not spark.catalog.tableExists(log.name):
+        return []
+    there, merges = partitions(spark, spec), spark.table(log.name)
+    taken = there.join(merges, ["event_date", "load_id"], "left_semi")
+    done = merges.select(F.col("merged_into").alias("load_id"))
+    stopped = there.filter(F.col("load_id").startswith(MERGED)).join(done, "load_id", "left_anti")
+    return [row.asDict() for row in taken.union(stopped).distinct().collect()]
+
+
+def same_partition(part: dict) -> Column:
+    """Whether a row lies in a partition, given by its values as text."""
+    each = [F.col(k).isNull() if v == NULL_PARTITION else F.col(k).eqNullSafe(F.lit(v).cast("date" if k.endswith("_date") else "string")) for k, v in part.items()]
+    return reduce(Column.__and__, each)
 
 
 def laid_out(df: DataFrame, spec: TableSpec, shuffle: bool = True) -> DataFrame:
@@ -78,15 +119,20 @@ def laid_out(df: DataFrame, spec: TableSpec, shuffle: bool = True) -> DataFrame:
     return df.sortWithinPartitions(*keys)
 
 
+_LOCKS: dict[str, threading.RLock] = {}
+
+
 @contextlib.contextmanager
 def _overwrite_mode(spark: SparkSession, mode: str):
+    """Write with an overwrite mode, which only the session can hold: its other writers wait."""
     key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, mode)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    with _LOCKS.setdefault(str(spark._jsparkSession), threading.RLock()):
+        before = spark.conf.get(key)
+        spark.conf.set(key, mode)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
 
 
 def _insert(df: DataFrame, spec: TableSpec, overwrite: bool, mode: str, shuffle: bool = True) -> None:

@@ -44,6 +44,8 @@ RAW_TYPED_SCHEMA = T.StructType(
         T.StructField("price", T.DoubleType()),
         T.StructField("status", T.StringType()),
         T.StructField("email", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("line", T.LongType()),
         T.StructField("load_id", T.StringType()),
     ]
 )

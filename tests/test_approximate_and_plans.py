@@ -93,11 +93,11 @@ def test_no_python_in_plans(spark, sf_small, query):
 
 
 def test_daily_revenue_scan_is_pruned_and_filtered(spark, sf_small):
+    # The plan holds white-space characters, line ends among them, so it is searched as a whole.
     text = orders.daily_revenue(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
-    assert "email" not in text.split("ReadSchema:")[-1].split("\n")[0] if "ReadSchema" in text else True
-    scan = [line for line in text.split("\n") if "FileScan parquet" in line][0]
-    assert "IsNotNull(order_id)" in scan and "IsNotNull(order_date)" in scan
-    assert "email" not in scan.split("ReadSchema:")[1]
+    filters, columns = text.split("PushedFilters: [")[1].split("ReadSchema: struct<")
+    assert "IsNotNull(order_id)" in filters and "IsNotNull(order_date)" in filters
+    assert "order_id:string" in columns and "email" not in columns.split(">")[0]
 
 
 def test_nearest_rank_with_one_hot_group(spark):

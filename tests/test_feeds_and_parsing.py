@@ -1,14 +1,15 @@
 """Feeds stored as folders, JSON validity, CSV cells and exact amounts."""
 
 import csv
-from decimal import Decimal
+import random
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from pyspark.sql import functions as F
 
-from orderflow.functions.json import parse_json
+from orderflow.functions.json import extract_fields, parse_json, with_number_texts
 from orderflow.operators.landing import _cells
 from orderflow.sources.tables import FEEDS, stream_feed, use_utc
-from orderflow.streaming.safe_transactions import line_value
+from orderflow.streaming.safe_transactions import AMOUNTS, line_amounts, total_amount
 
 
 def test_stream_reads_a_feed_of_part_files(spark, tmp_path):
@@ -36,8 +37,22 @@ def test_cells_match_the_csv_module(spark):
         assert row.cells == next(csv.reader([row.line]))
 
 
-def test_large_amounts_are_exact(spark):
-    cases = [(3, "2000000000.123456789"), (7, "0.000000001"), (9_000_000_000, "19.99"), (4, "-2.5")]
-    rows = [(q, Decimal(p)) for q, p in cases]
-    frame = spark.createDataFrame(rows, "q bigint, p decimal(38,9)").select("q", "p", line_value("q", "p").alias("v"))
-    assert all(r.v == r.q * r.p for r in frame.collect())
+def test_amounts_are_exact_to_the_last_cent(spark):
+    r = random.Random(1)
+    cases = [(1, "5"), (1, "2000000000000000000"), (-3, "0.005"), (2, "0.0025"), (1, "-0.005"), (10**9, "99999999999999999999.999999999"), (1, "0")]
+    cases += [(r.randrange(-(10**12), 10**12), f"{r.randrange(-(10**18), 10**18)}.{r.randrange(10**9):09}") for _ in range(200)]
+    rows = [(k // 2, q, Decimal(p)) for k, (q, p) in enumerate(cases)]
+    frame = spark.createDataFrame(rows, "g int, q bigint, p decimal(38,9)").select("g", *line_amounts("q", "p"))
+    got = {x.g: x.v for x in frame.groupBy("g").agg(total_amount(*(F.sum(n) for n in AMOUNTS)).alias("v")).collect()}
+    with localcontext() as exact:
+        exact.prec = 80
+        want = {g: sum(q * p for k, q, p in rows if k == g).quantize(Decimal("0.01"), ROUND_HALF_UP) for g in got}
+    assert got == want
+
+
+def test_numbers_used_as_text_stay_as_written(spark):
+    texts = ["1e3", "-0.50", "1.10", "33.0", "7", "12345678901234567890123", "0.1E-2"]
+    rows = [(f'{{"x": {{"country": 5}}, "country" : {t}, "note": "\\"country\\": 9", "y": {{"country": 6}}}}',) for t in texts]
+    frame = spark.createDataFrame(rows, "t string").withColumn("v", parse_json("t"))
+    found = with_number_texts(extract_fields(frame, "v", ["country"]), "t", ["country"])
+    assert [x._t_country for x in found.collect()] == texts

@@ -87,7 +87,7 @@ def test_csv_ingest_restart(spark, sf_small, feed_dir, scratch):
     split = landing.split_files(files)
     conformed = landing.conform(landing.records(split))
     expected = landing.loaded_rows(conformed, landing.file_verdicts(split, conformed))
-    stored = read_table(spark, tables.raw).drop("load_id")
+    stored = read_table(spark, tables.raw).select(expected.columns)
     assert same_rows(stored, expected)
     assert read_table(spark, tables.audit).count() == files.count()
 
@@ -182,7 +182,7 @@ def test_csv_ingest_skips_known_contents(spark, sf_small, feed_dir, scratch):
     split = landing.split_files(originals)
     conformed = landing.conform(landing.records(split))
     expected = landing.loaded_rows(conformed, landing.file_verdicts(split, conformed))
-    assert same_rows(read_table(spark, tables.raw).drop("load_id"), expected)
+    assert same_rows(read_table(spark, tables.raw).select(expected.columns), expected)
     audit = {r.path: r.outcome for r in read_table(spark, tables.audit).collect()}
     assert all(audit[p] == "duplicate" for p, d in dup.items() if d is not None)
     assert len(audit) == files.count() + again.count()
