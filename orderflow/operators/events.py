@@ -69,10 +69,11 @@ def _present(k: str) -> Column:
     return kind.isNotNull() & (kind != "null")
 
 
-def classify_events(messages: DataFrame) -> DataFrame:
+def classify_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every message with its reject reason (NULL when accepted) and typed event columns.
 
-    Output: message_id, publish_time, reason, the 12 event columns and event_date.
+    Output: message_id, publish_time, reason, the 12 event columns, event_date and the columns
+    named in ``keep``.
     """
     c = F.col
     data = c("data")
@@ -83,6 +84,7 @@ def classify_events(messages: DataFrame) -> DataFrame:
         (data.isNull() | (data == "")).alias("_no_data"),
         data.alias("_data"),
         parse_json(data).alias("_v"),
+        *keep,
     )
     d = extract_fields(parsed, "_v", keys)
     ts_text = c("_t_event_timestamp")
@@ -111,6 +113,7 @@ def classify_events(messages: DataFrame) -> DataFrame:
         *[F.when(c(f"_k_{k}") == "string", c(f"_t_{k}")).alias(k) for k in TEXT_FIELDS],
         ts.alias("event_timestamp"),
         amount.alias("amount"),
+        *keep,
     )
     reason = (
         F.when(c("_no_data"), F.lit("no_data"))
@@ -125,6 +128,7 @@ def classify_events(messages: DataFrame) -> DataFrame:
         "reason",
         *EVENT_COLUMNS,
         F.to_date("event_timestamp").alias("event_date"),
+        *keep,
     )
 
 
@@ -302,3 +306,50 @@ def heavy_hitter_items(deduped: DataFrame, k: int = 20) -> DataFrame:
     top = counts.orderBy(F.col("orders").desc(), F.col("item_id").asc()).limit(k)
     ranked = Window.orderBy(F.col("orders").desc(), F.col("item_id").asc())
     return top.select(F.row_number().over(ranked).cast("int").alias("rank"), "item_id", "orders")
+
+
+def order_funnel_daily(deduped: DataFrame) -> DataFrame:
+    """Distinct orders created, paid, shipped, cancelled and refunded per event day.
+
+    Every event day has a row, also one with events of other types alone. Each step counts on the
+    day it happened.
+    """
+    steps = {name.removesuffix("_at"): kind for name, kind in LIFECYCLE_TYPES.items()}
+    happened = [F.max(F.coalesce(_normalized_type() == kind, F.lit(False))).alias(name) for name, kind in steps.items()]
+    # An order's events of a day come together first, which also spreads a day over many tasks.
+    orders = deduped.groupBy("event_date", "order_id").agg(*happened)
+    return orders.groupBy("event_date").agg(*(F.count_if(F.col("order_id").isNotNull() & F.col(name)).alias(name) for name in steps))
+
+
+def unshipped_backlog_daily(lifecycle: DataFrame) -> DataFrame:
+    """Paid orders that wait for shipment at the end of each day, and the earliest payment among them.
+
+    An order waits from the day of its payment to the day before the first of its shipment,
+    cancellation and refund. Orders are summed up by these two days, and the days are then swept
+    once: arrivals and departures add up to the number waiting. The earliest payment among all orders
+    that end after a day belongs to a waiting order, or else nobody waits.
+    """
+    paid = lifecycle.filter(F.col("paid_at").isNotNull())
+    end = F.least("shipped_at", "cancelled_at", "refunded_at")
+    spans = paid.select(
+        F.to_date("paid_at").alias("start"),
+        F.to_date(end).alias("end"),
+        "paid_at",
+        F.to_date(F.greatest("paid_at", "shipped_at", "cancelled_at", "refunded_at")).alias("last"),
+    )
+    days = spans.agg(F.min("start").alias("a"), F.max("last").alias("b")).filter("a is not null")
+    days = days.select(F.explode(F.sequence("a", "b")).alias("day"))
+    waits = spans.filter(F.col("end").isNull() | (F.col("end") > F.col("start")))
+    arrivals = waits.groupBy(F.col("start").alias("day")).agg(F.count("*").alias("come"))
+    # An open end lies behind all days.
+    departures = waits.groupBy(F.coalesce("end", F.lit("9999-12-31").cast("date")).alias("day")).agg(
+        F.count("*").alias("go"), F.min("paid_at").alias("oldest")
+    )
+    order = Window.orderBy("day")
+    swept = days.join(arrivals, "day", "left").join(departures, "day", "full").select(
+        "day",
+        F.sum(F.coalesce("come", F.lit(0)) - F.coalesce("go", F.lit(0))).over(order).alias("waiting_orders"),
+        F.min("oldest").over(order.rowsBetween(1, Window.unboundedFollowing)).alias("oldest"),
+    )
+    waiting = F.when(F.col("waiting_orders") > 0, F.col("oldest")).alias("oldest_paid_at")
+    return swept.join(days, "day", "left_semi").select("day", "waiting_orders", waiting)

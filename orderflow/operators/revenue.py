@@ -217,3 +217,20 @@ def approx_order_value_quantiles(
             F.col("_q")[3].alias("p99"),
         )
     )
+
+
+def customer_cohort_retention(cleaned: DataFrame) -> DataFrame:
+    """Of the customers who first ordered in a month, how many ordered in each month from then on.
+
+    Customers are cleaned emails; only revenue-eligible rows with an order day count.
+    """
+    rows = revenue_eligible(cleaned).filter(F.col("email").isNotNull() & F.col("order_date").isNotNull())
+    # A customer has one row a month from here on, however many orders they placed.
+    months = rows.select("email", F.trunc("order_date", "month").alias("month")).distinct()
+    first = months.groupBy("email").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    active = months.join(first, "email").groupBy("cohort_month", since).agg(F.count("*").alias("customers"))
+    sizes = first.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "customers", "cohort_size", (F.col("customers") / F.col("cohort_size")).alias("retention")
+    )

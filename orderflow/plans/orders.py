@@ -54,6 +54,10 @@ def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.revenue_rollup(cleaned_orders(spark, folder))
 
 
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.customer_cohort_retention(cleaned_orders(spark, folder))
+
+
 def daily_revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.daily_revenue_anomalies(daily_revenue(spark, folder))
 

@@ -93,7 +93,7 @@ def hidden_partitions(spark: SparkSession, spec: TableSpec) -> list[dict]:
     taken = there.join(merges, ["event_date", "load_id"], "left_semi")
     done = merges.select(F.col("merged_into").alias("load_id"))
     stopped = there.filter(F.col("load_id").startswith(MERGED)).join(done, "load_id", "left_anti")
-    return [row.asDict() for row in taken.union(stopped).distinct().collect()]
+    return [row.asDict() for row in taken.unionByName(stopped).distinct().collect()]
 
 
 def same_partition(part: dict) -> Column:

@@ -45,8 +45,9 @@ def transaction_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Refused deliveries with their raw payload, for the restricted quarantine table."""
-    return tx.quarantine(classified(spark, folder))
+    """The restricted quarantine table after the ingest: refused deliveries with their raw payload."""
+    tables = run_safe_ingest(spark, folder, with_quarantine=True)
+    return read_table(spark, tables.quarantine).drop("replays", "load_id")
 
 
 def decode_envelopes(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,11 +90,12 @@ def dedupe_transactions_by_event_id(spark: SparkSession, folder: str) -> DataFra
     return load_deliveries_once(classified(spark, folder), f"{namespace}.orders_by_delivery")
 
 
-def load_deliveries_once(deliveries: DataFrame, table: str) -> DataFrame:
+def load_deliveries_once(deliveries: DataFrame, table: str, day: str = "publish_date") -> DataFrame:
     """Add the accepted deliveries whose id the table lacks, and return the table's rows.
 
     The table is partitioned by publish day, which all copies of a delivery share, so a load
-    reads the days it brings and no others. ``dropDuplicates`` has a partial (map-side) step:
+    reads the days it brings and no others. It may be partitioned by ``event_date`` instead, if all
+    loads use one ingestion instant for missing event times. ``dropDuplicates`` has a partial (map-side) step:
     a delivery repeated many times is collapsed before the shuffle.
     """
     rows = (
@@ -101,7 +103,9 @@ def load_deliveries_once(deliveries: DataFrame, table: str) -> DataFrame:
         .select("id", *SAFE_COLUMNS, F.to_date("publish_time").alias("publish_date"))
         .dropDuplicates(["id"])
     )
-    spec = TableSpec(table, rows.schema, partition_by=("publish_date",))
+    if day != "publish_date":
+        rows = rows.drop("publish_date")
+    spec = TableSpec(table, rows.schema, partition_by=(day,))
     append_new(rows, spec, "id")
     return read_table(deliveries.sparkSession, spec).drop("publish_date")
 
@@ -163,13 +167,17 @@ def ingestion_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_safe_ingest(
-    spark: SparkSession, folder: str, now: datetime = REPORT_INSTANT, with_quarantine: bool = False
+    spark: SparkSession,
+    folder: str,
+    now: datetime = REPORT_INSTANT,
+    with_quarantine: bool = False,
+    files_at_a_time: int | None = None,
 ) -> safe.SafeTables:
     """Run the ingestion stream over the envelope feed until it has caught up."""
     namespace, run = run_namespace(spark, "safe")
     tables = safe.safe_tables(namespace, with_quarantine=with_quarantine)
     query = safe.start_safe_ingest(
-        stream_feed(spark, folder, "txn_envelopes"),
+        stream_feed(spark, folder, "txn_envelopes", files_at_a_time),
         tables,
         checkpoint=f"{run}/checkpoint",
         now=now,
