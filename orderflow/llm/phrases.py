@@ -37,13 +37,13 @@ class PhraseTrie:
 
     ``phrases`` has a row of word hashes for each phrase, padded with zeros. ``item`` is the row
     that a state accepts, or -1. The first word's number names a state by itself; every further word
-    takes two symbols, its number's digits, so that the children of a state stand close together.
+    takes three symbols, its number's digits, so that the children of a state stand close together.
     """
 
     def __init__(self, phrases: np.ndarray):
         self.words = np.unique(phrases[phrases != 0])
         count = len(self.words)
-        self.digit = max(2, int(np.ceil(np.sqrt(count))))
+        self.digit = max(2, int(np.ceil(count ** (1 / 3) + 1e-6)))
         codes = np.searchsorted(self.words, phrases)
         self.base = np.zeros(count, np.int32)
         self.check = np.full(count, -1, np.int32)
@@ -51,13 +51,17 @@ class PhraseTrie:
         states = codes[:, 0].copy()
         for depth in range(1, phrases.shape[1]):
             live = np.flatnonzero(phrases[:, depth])
-            for symbols in np.divmod(codes[live, depth], self.digit):
+            for symbols in self._digits(codes[live, depth]):
                 edges, place = np.unique(states[live] * self.digit + symbols, return_inverse=True)
                 if len(edges):
                     states[live] = self._place(*np.divmod(edges, self.digit), random)[place.ravel()]
         self.item = np.full(len(self.check), -1, np.int32)
         self.item[states] = np.arange(len(phrases))
 
+    def _digits(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        for unit in (self.digit**2, self.digit, 1):
+            yield codes // unit % self.digit
+
     def _place(self, parents: np.ndarray, symbols: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Give every parent a base at which the places of all its children are free; returns these places."""
         first = np.flatnonzero(np.append(True, parents[1:] != parents[:-1]))
@@ -66,7 +70,7 @@ class PhraseTrie:
         # Large families get a stretch of their own, whose gaps smaller ones fill.
         large = order[sizes[order] * 8 >= self.digit]
         self.base[parents[first[large]]] = len(self.check) + self.digit * np.arange(len(large))
-        self._grow(self.digit * (len(large) + 1) + len(parents))
+        self._grow(self.digit * (len(large) + 2))
         own = self.base[parents] > 0
         self.check[self.base[parents[own]] + symbols[own]] = parents[own]
         order = order[len(large) :]
@@ -74,11 +78,12 @@ class PhraseTrie:
             # Families of similar size try together; one that meets another tries again.
             now = order[sizes[order] * 2 >= sizes[order[0]]]
             order = order[len(now) :]
+            low = len(self.words)
             while len(now):
                 own = sizes[now]
                 family = np.repeat(np.arange(len(now)), own)
                 edge = first[now][family] + np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
-                bases = random.integers(len(self.words), len(self.check) - self.digit, len(now))
+                bases = random.integers(low, len(self.check) - self.digit, len(now))
                 slots = bases[family] + symbols[edge]
                 free = np.zeros(len(slots), bool)
                 free[np.unique(slots, return_index=True)[1]] = True
@@ -86,8 +91,10 @@ class PhraseTrie:
                 self.base[parents[first[now[placed]]]] = bases[placed]
                 self.check[slots[placed[family]]] = parents[edge[placed[family]]]
                 now = now[~placed]
-                if placed.mean() < 0.1:
-                    self._grow(len(self.check) // 4 + self.digit)
+                if placed.mean() < 0.2:
+                    # The array is too full for families of this size: the rest of them go behind it.
+                    low = len(self.check)
+                    self._grow(3 * int(own.sum()) + 2 * self.digit)
         return self.base[parents] + symbols
 
     def _grow(self, more: int) -> None:
@@ -112,10 +119,11 @@ class PhraseTrie:
             at, states = at[on], states[on]
             on = known[at + length] & (self.base[states] > 0)
             at, states = at[on], states[on]
-            for digit in range(2):
-                targets = self.base[states] + np.divmod(codes[at + length], self.digit)[digit]
+            symbols = np.stack(list(self._digits(codes[at + length])))
+            for step in range(len(symbols)):
+                targets = self.base[states] + symbols[step]
                 on = self.check[targets] == states
-                at, states = at[on], targets[on]
+                at, states, symbols = at[on], targets[on], symbols[:, on]
             length += 1
 
 
@@ -196,9 +204,10 @@ def _extended(texts: DataFrame, phrases: DataFrame, words: DataFrame, length: in
 
     The added word travels as half of its hash, so sums can only be too high.
     """
-    found = []
+    found, sent = [], []
     for _, hashes, trie in _tries(phrases, length):
         shared = texts.sparkSession.sparkContext.broadcast((trie, hashes.view(np.int64)))
+        sent.append(shared)
 
         def following(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             def keys() -> Iterator[np.ndarray]:
@@ -225,14 +234,18 @@ def _extended(texts: DataFrame, phrases: DataFrame, words: DataFrame, length: in
         return phrases.limit(0)
     halves = words.select(F.shiftrightunsigned("hash", 32).alias("half"), "hash")
     longer = reduce(DataFrame.union, found).join(halves, "half").select(F.concat("first", F.array("hash")).alias("words"))
-    return stored(longer.select(F.xxhash64("words").alias("id"), "words"))
+    longer = stored(longer.select(F.xxhash64("words").alias("id"), "words"))
+    for shared in sent:
+        shared.destroy()
+    return longer
 
 
 def _counted(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """How often each phrase occurs, overlaps included: ``id`` and ``f``."""
-    parts = []
+    parts, sent = [], []
     for ids, _, trie in _tries(phrases, MOST_WORDS):
         shared = texts.sparkSession.sparkContext.broadcast((ids, trie))
+        sent.append(shared)
 
         def accepted(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             ids, trie = shared.value
@@ -245,7 +258,10 @@ def _counted(texts: DataFrame, phrases: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ids[there]), pa.array(counts[there])], names=["id", "n"])
 
         parts.append(texts.mapInArrow(accepted, "id long, n long"))
-    return reduce(DataFrame.union, parts).groupBy("id").agg(F.sum("n").alias("f"))
+    counts = stored(reduce(DataFrame.union, parts).groupBy("id").agg(F.sum("n").alias("f")))
+    for shared in sent:
+        shared.destroy()
+    return counts
 
 
 def count_phrases(docs: DataFrame, least: int = 30) -> tuple[DataFrame, DataFrame]:
