@@ -25,6 +25,8 @@ TRIE_PHRASES = 1_000_000
 #: Keys that a task gathers before it adds up equal ones.
 GATHERED = 1 << 21
 MOST_WORDS = 4
+#: Counts that travel as one array.
+BLOCK = 1 << 13
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(10, 14)]] = True
@@ -241,7 +243,10 @@ def _extended(texts: DataFrame, phrases: DataFrame, words: DataFrame, length: in
 
 
 def _counted(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """How often each phrase occurs, overlaps included: ``id`` and ``f``."""
+    """How often each phrase occurs, overlaps included: ``id`` and ``f``.
+
+    Every task counts all accepting states of its texts; the counts travel and are summed as arrays.
+    """
     parts, sent = [], []
     for ids, _, trie in _tries(phrases, MOST_WORDS):
         shared = texts.sparkSession.sparkContext.broadcast((ids, trie))
@@ -254,11 +259,29 @@ def _counted(texts: DataFrame, phrases: DataFrame) -> DataFrame:
                 for _, _, _, words, joined, _ in _texts(batch):
                     for _, _, items in trie.matches(words, joined):
                         counts += np.bincount(items, minlength=len(ids))
-            there = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[there]), pa.array(counts[there])], names=["id", "n"])
+            for block in range(0, len(counts), BLOCK):
+                part = counts[block : block + BLOCK].tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([part])], names=["block", "counts"])
 
-        parts.append(texts.mapInArrow(accepted, "id long, n long"))
-    counts = stored(reduce(DataFrame.union, parts).groupBy("id").agg(F.sum("n").alias("f")))
+        def summed(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            def finished(block: int, total: np.ndarray) -> pa.RecordBatch:
+                there = np.flatnonzero(total)
+                return pa.RecordBatch.from_arrays([pa.array(shared.value[0][block + there]), pa.array(total[there])], names=["id", "f"])
+
+            last, total = None, None
+            for batch in batches:
+                for block, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                    if block != last and last is not None:
+                        yield finished(last, total)
+                    counts = np.frombuffer(part, np.int64)
+                    total = counts + (total if block == last else 0)
+                    last = block
+            if last is not None:
+                yield finished(last, total)
+
+        counts = texts.mapInArrow(accepted, "block long, counts binary").repartition("block").sortWithinPartitions("block")
+        parts.append(counts.mapInArrow(summed, "id long, f long"))
+    counts = stored(reduce(DataFrame.union, parts))
     for shared in sent:
         shared.destroy()
     return counts
