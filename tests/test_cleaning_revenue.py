@@ -12,13 +12,17 @@ from orderflow.operators.revenue import daily_revenue, revenue_rollup, top_custo
 
 SCHEMA = "order_id string, order_date string, country string, category string, quantity string, price string, status string, email string"
 
-# Made-up snapshot lines with white space, case and missing-measure defects.
+# Made-up lines of two markets on one day: an order over two categories, a line sent twice, a return,
+# an unreadable price, and orders that don't count.
 SAMPLE = [
-    ("501", "2026-04-11", "pt", "Garden", "3", "12.50", "Paid", "rui@shop.example"),
-    ("502", "2026-04-11", "SE", "Lighting", "2", "23.75", "DELIVERED", "elsa@shop.example"),
-    ("503", "2026-04-12", " at ", "Music", "1", "8.20", "on_hold", "franz@shop.example"),
-    ("504", "2026-04-13", "PT", "Garden", None, "71.00", "paid", "ines@shop.example"),
-    ("505", "2026-04-14", "NO", "Tea", "6", None, "Refunded", "nils@shop.example"),
+    ("88", "2025-12-30", "CH", "Tea", "10", "1.05", "shipped", None),
+    ("88", "2025-12-30", "ch ", "Mugs ", "1", "14", "shipped", None),
+    ("91", "2025-12-30", "CH", "tea", "2", "ask", "new", "Ana@Box.example "),
+    ("93", "2025-12-30", "CH", "TEA", "-3", "1.05", "returned", "bo@box.example"),
+    ("95", "2025-12-30", "JP", "tea", "1", "2.5", " ", "cy@box.example"),
+    ("95", "2025-12-30", "JP", "tea", "1", "2.5", " ", "cy@box.example"),
+    ("96", "2025-12-30", "JP", "mugs", "4", "9", "canceled", "di@box.example"),
+    ("97", "2025-12-30", "JP", "mugs", "4", "9", None, "di@box.example"),
 ]
 
 
@@ -32,19 +36,14 @@ def revenue_rows(spark, rows):
 
 
 def test_sample_snapshot(spark):
-    cleaned = clean_orders(spark.createDataFrame(SAMPLE, SCHEMA)).orderBy("order_id").collect()
-    assert [r.country for r in cleaned] == ["PT", "SE", "AT", "PT", "NO"]
-    assert cleaned[3].quantity == 0 and cleaned[4].price == 0.0
-    assert cleaned[0].email == "rui@shop.example"
-    assert revenue_rows(spark, SAMPLE) == sorted(
-        [
-            ("2026-04-11", "PT", "garden", 1, 3, 37.5),
-            ("2026-04-11", "SE", "lighting", 1, 2, 47.5),
-            ("2026-04-12", "AT", "music", 1, 1, 8.2),
-            ("2026-04-13", "PT", "garden", 1, 0, 0.0),
-        ],
-        key=str,
-    )
+    cleaned = clean_orders(spark.createDataFrame(SAMPLE, SCHEMA)).collect()
+    assert len(cleaned) == len(SAMPLE) and {r.country for r in cleaned} == {"CH", "JP"}
+    assert [(r.category, r.price, r.email) for r in cleaned if r.order_id == 91] == [("tea", 0.0, "ana@box.example")]
+    assert revenue_rows(spark, SAMPLE) == [
+        ("2025-12-30", "CH", "mugs", 1, 1, 14.0),
+        ("2025-12-30", "CH", "tea", 3, 9, 7.35),
+        ("2025-12-30", "JP", "tea", 1, 2, 5.0),
+    ]
 
 
 BASE = ("7", "2026-07-01", "FR", "Toys", "2", "5", "paid", "x@y.z")
