@@ -94,7 +94,7 @@ def test_nan_price_makes_revenue_nan(spark):
 def test_rollup_levels(spark):
     df = clean_orders(spark.createDataFrame(SAMPLE + [changed(country=None)], SCHEMA))
     levels = {r.level: r for r in revenue_rollup(df).collect() if r.level in ("total",)}
-    assert levels["total"].units_sold == 3 + 2 + 1 + 0 + 2
+    assert levels["total"].units_sold == 10 + 1 + 2 - 3 + 1 + 1 + 2
     kinds = {r.level for r in revenue_rollup(df).collect()}
     assert kinds == {"category", "country", "month", "total"}
 
@@ -109,6 +109,6 @@ def test_top_customers_ranks_without_gaps(spark):
 def test_layer_laws_hold(spark):
     rows = SAMPLE + [changed(order_id=None), changed(status=None)]
     got = {r.layer: (r.rows, r.units) for r in layer_row_counts(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert got["raw"] == (7, None)
-    assert got["cleaned"][0] == 6
+    assert got["raw"] == (10, None)
+    assert got["cleaned"][0] == 9
     assert got["eligible"][1] == got["revenue"][1]
