@@ -6,6 +6,7 @@ The credentials in these texts are made up for the tests.
 import os
 import random
 
+import numpy as np
 import pytest
 
 from orderflow.llm import bpe, language, near_duplicates, packing, quality, quotations, repeats, secrets, top_k, url_rules
@@ -214,3 +215,28 @@ def test_white_space_passages_and_long_words(spark):
     assert encoder.rising
     for text, ids in zip(texts, encoder.encode(texts), strict=True):
         assert ids == b"".join(i.to_bytes(4, "little") for i in library.encode(text, add_special_tokens=False).ids)
+
+
+def test_top_k_equals_brute_force_in_every_group_and_round(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "SENT_NUMBERS", 200)
+    monkeypatch.setattr(top_k, "BLOCK", 16)
+    r = random.Random(3)
+    centres = [[r.randrange(-900, 900) for _ in range(8)] for _ in range(6)]
+    vectors = {i: [c + r.randrange(-60, 60) for c in centres[r.randrange(6) if i % 3 else 0]] for i in range(400)}
+    rows = spark.createDataFrame([*vectors.items(), (1000, None)], "id long, values array<long>")
+    found = top_k.top_k(rows, F.col("id") % 7 == 0, k=5).orderBy("query_id", "rank").collect()
+    expected = []
+    for q in range(0, 400, 7):
+        scores = sorted((-sum(a * b for a, b in zip(vectors[q], v)), i) for i, v in vectors.items() if i != q)
+        expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(scores[:5], 1)]
+    assert [tuple(row) for row in found] == expected
+    assert top_k.top_k(rows.limit(0), F.lit(True)).count() == 0
+
+
+def test_distant_blocks_are_not_multiplied(monkeypatch):
+    def refuse(*_):
+        raise AssertionError("multiplied")
+
+    monkeypatch.setattr(top_k, "_products", refuse)
+    near, far = np.array([[100, 0, 0, 0]]), np.array([[-90, 5, 0, 0], [-80, 0, 5, 0]])
+    assert list(top_k.likely_entries(near, far, np.array([5000.0]))) == []
