@@ -90,8 +90,8 @@ def _nullify(cell: Column) -> Column:
     return F.when(~cell.isin(NULL_TOKENS), cell)
 
 
-def split_files(files: DataFrame) -> DataFrame:
-    """Selected files with their header cells and data records.
+def split_files(files: DataFrame, every: bool = False) -> DataFrame:
+    """Selected files, or ``every`` file, with their header cells and data records.
 
     Adds ``header`` (array of names) and ``lines`` (the text of each data record, in order).
     Records end at line ends outside of quotes; empty lines are skipped.
@@ -99,7 +99,7 @@ def split_files(files: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("content").cast("string"), r"^\x{FEFF}", "")
     found = F.filter(F.regexp_extract_all(text, F.lit(RECORD_PATTERN), F.lit(0)), lambda record: record != "")
     return (
-        files.filter(is_csv_name())
+        files.filter(F.lit(every) | is_csv_name())
         .select("path", "modification_time", "length", found.alias("_records"))
         .select(
             "path",

@@ -106,6 +106,13 @@ def _decoded(envelopes: DataFrame) -> DataFrame:
     return observe_outcomes(step.withColumn("outcome", outcome), "envelopes", "outcome")
 
 
+def payload_texts(envelopes: DataFrame) -> DataFrame:
+    """Each delivery's id and outcome, whether its payload is a JSON object, and the object's fields as text, case and spaces kept."""
+    found = with_number_texts(_typed_fields(_decoded(envelopes), PAYLOAD_FIELDS), "_text", PAYLOAD_FIELDS)
+    is_object = F.coalesce(is_json_object("_text", "_v"), F.lit(False)).alias("is_object")
+    return found.select("id", "outcome", is_object, *(F.col(f"_t_{k}").alias(k) for k in PAYLOAD_FIELDS))
+
+
 def _typed_fields(d: DataFrame, keys: list[str]) -> DataFrame:
     return extract_fields(d, "_v", keys)
 

@@ -134,11 +134,17 @@ def _partition_dates(spark: SparkSession, spec: TableSpec) -> DataFrame:
     ).toDF("day", "order_date")
 
 
-def _days(rows: DataFrame) -> set:
+def days_of(rows: DataFrame) -> set:
     """The distinct order days of some rows: as many as there are day partitions at most."""
     return {row[0] for row in rows.select("order_date").distinct().collect()}
 
 
+def drop_days(spark: SparkSession, spec: TableSpec, days: set) -> None:
+    """Drop the partitions of some order days, where there are any."""
+    emptied = _partition_dates(spark, spec).filter(one_of("day", days))
+    drop_partitions(spark, spec, emptied.select("order_date"))
+
+
 def refresh_revenue(
     spark: SparkSession, tables: DailyTables, touched: DataFrame, coming: DataFrame | None = None
 ) -> None:
@@ -148,15 +154,14 @@ def refresh_revenue(
 
     Only the touched day partitions of the cleaned table are read. ``coming`` holds cleaned
     rows of these days that the table doesn't have yet."""
-    days = _days(touched)
+    days = days_of(touched)
     affected = read_table(spark, tables.cleaned).filter(one_of("order_date", days))
     if coming is not None:
         affected = affected.unionByName(coming)
     fresh = daily_revenue(affected).persist()
     try:
         overwrite_partitions(fresh, tables.revenue)
-        emptied = _partition_dates(spark, tables.revenue).filter(one_of("day", days - _days(fresh)))
-        drop_partitions(spark, tables.revenue, emptied.select("order_date"))
+        drop_days(spark, tables.revenue, days - days_of(fresh))
     finally:
         fresh.unpersist()
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.json import field, parse_json
+from orderflow.operators import baskets
 from orderflow.operators import events as ev
 from orderflow.operators.sessions import customer_sessions as sessions_of
 from orderflow.plans.tables import TableSpec, append_new, one_of, overwrite_partitions, read_table, run_namespace
@@ -117,6 +118,11 @@ def windowed_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, table)
 
 
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For every item, the ten others that most of its buyers also ordered."""
+    return baskets.items_bought_together(distinct_events(spark, folder))
+
+
 def order_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
     return ev.order_funnel_daily(distinct_events(spark, folder))
 

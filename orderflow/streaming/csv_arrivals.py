@@ -95,6 +95,10 @@ def arrival_tables(namespace: str = "retail", skip_known_contents: bool = False)
     )
 
 
+#: The audit outcome of files that were taken back; they are not loaded again.
+WITHDRAWN = "withdrawn"
+
+
 def write_arrival_batch(
     batch: DataFrame,
     batch_id: int,
@@ -106,16 +110,17 @@ def write_arrival_batch(
     files = batch.persist()
     duplicates = None
     contents = None
-    parsed_files = files
+    withdrawn = read_table(files.sparkSession, tables.audit).filter(F.col("outcome") == WITHDRAWN).select("path").distinct().persist()
     try:
+        parsed_files = files.join(withdrawn, "path", "left_anti")
         if tables.hashes is not None:
             spark = files.sparkSession
             # Hashes recorded by this same load are ignored, so a replayed batch sees
             # exactly what its first attempt saw.
             known = read_table(spark, tables.hashes).filter(F.col("load_id") != load)
-            contents = landing.redelivered_files(files, known).persist()
+            contents = landing.redelivered_files(parsed_files, known).persist()
             duplicates = contents.filter(F.col("duplicate_of").isNotNull()).select("path")
-            parsed_files = files.join(duplicates, "path", "left_anti")
+            parsed_files = parsed_files.join(duplicates, "path", "left_anti")
             originals = contents.filter(F.col("duplicate_of").isNull()).select("content_sha256", "path")
             # Appended, not overwritten: the batch reads this table. A replay may add the
             # same rows again, which lookups (grouped by hash) do not mind.
@@ -127,15 +132,16 @@ def write_arrival_batch(
             overwrite_partitions(
                 with_load_id(landing.loaded_rows(conformed, verdicts), load), tables.raw
             )
-            overwrite_partitions(
-                with_load_id(landing.file_audit(files, verdicts, destination, duplicates), load),
-                tables.audit,
-            )
+            audit = landing.file_audit(files.join(withdrawn, "path", "left_anti"), verdicts, destination, duplicates)
+            taken_back = landing.file_audit(files.join(withdrawn, "path", "left_semi"), verdicts, destination)
+            taken_back = taken_back.withColumns({"outcome": F.lit(WITHDRAWN), "rows": F.lit(0).cast("long"), "destination": F.lit(None).cast("string")})
+            overwrite_partitions(with_load_id(audit.unionByName(taken_back), load), tables.audit)
         finally:
             verdicts.unpersist()
             conformed.unpersist()
     finally:
         files.unpersist()
+        withdrawn.unpersist()
         if contents is not None:
             contents.unpersist()
 
