@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,6 +25,10 @@ NODE = 2048
 LEVELS = 8
 #: Estimated similarity below the threshold at which a pair is still confirmed on its full sets.
 MARGIN = 0.15
+#: Similarity up to which unlinked documents of a large node are told apart by branching once more, and the
+#: chance that linked ones meet again in this. Each tree gives them another chance.
+ALIKE = 0.7
+MEET = 0.9
 
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, VALUES, dtype=np.uint64) | np.uint64(1)
 
@@ -204,6 +209,57 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, width: int) -> D
     return both.filter(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
+def _unresolved(members: DataFrame) -> DataFrame:
+    """Members (``node``, ``id``, ``component``) of nodes with several components, and each node's counts.
+
+    ``main`` is the largest component; the node fills ``blocks`` blocks, and what is outside of ``main`` fills ``others``.
+    """
+    parts = members.groupBy("node", "component").agg(F.count("*").alias("n"))
+    parts = parts.groupBy("node").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("all"))
+    parts = parts.filter("main.n < all").select(
+        "node",
+        F.col("main.component").alias("main"),
+        F.ceil(F.col("all") / NODE).alias("blocks"),
+        F.ceil((F.col("all") - F.col("main.n")) / NODE).alias("others"),
+    )
+    return members.join(parts, "node")
+
+
+def _tiles(nodes: DataFrame, known: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Where documents of different components meet: ``node``, ``row``, ``column``, ``id``, ``component``, ``left``.
+
+    A large node of documents that are alike but not linked would take a row for each document and block. Such a
+    node branches once more, on so many minwise values at once that documents alike by ``ALIKE`` or less fall into
+    small nodes. It does so as often as linked documents need to meet again, which takes fewer rows
+    the larger the node is: they grow with a power of its size well below the square.
+    """
+    members = nodes.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    levels = F.greatest(F.lit(1), F.ceil(F.log("blocks") / -math.log(ALIKE)))
+    repeats = F.ceil(-math.log(1 - MEET) / F.pow(F.lit(percent / 100), levels))
+    many = F.col("others") > repeats
+
+    large = _unresolved(members.filter("blocks > 1").select("node", "id", "component")).filter(many)
+    large = large.select("node", "id", "component", levels.cast("int").alias("levels"), F.explode(F.sequence(F.lit(1).cast("long"), repeats)).alias("repeat"))
+    value = "substring(sketch, int(pmod(xxhash64(node, repeat, level), {}) + 1), 1)".format(VALUES)
+    values = F.expr(f"transform(sequence(1, levels), level -> {value})")
+    branched = large.join(sketches, "id").select(F.xxhash64("node", "repeat", values).alias("node"), "id", "component")
+
+    placed = _unresolved(members.select("node", "id", "component")).filter(~many).unionByName(_unresolved(stored(branched)))
+    place = F.xxhash64("id", "node")
+
+    def side(left: bool) -> DataFrame:
+        row, column = F.pmod(place, "others"), F.pmod(place, "blocks")
+        if left:
+            column = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+            chosen = placed.filter("component <> main").withColumn("row", row).withColumn("column", column)
+        else:
+            row = F.explode(F.sequence(F.lit(0).cast("long"), F.col("others") - 1))
+            chosen = placed.withColumn("column", column).withColumn("row", row)
+        return chosen.select("node", "row", "column", "id", "component", F.lit(left).alias("left"))
+
+    return side(True).union(side(False))
+
+
 def near_duplicates(
     docs: DataFrame, percent: int = 85, width: int = 5, key: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -217,7 +273,7 @@ def near_duplicates(
     Equal sets are one text from the start. Texts meet in the nodes of independent random trees.
     A node first proposes the links of a spanning forest. Once those are confirmed on full sets,
     only texts that may be linked to another component are compared again, by their full sets.
-    No step writes more rows than its nodes have members, however many pairs are alike.
+    Large nodes of texts that are alike but not linked branch further, so pairs are never written out.
     """
     least = percent / 100 - MARGIN
     plain = docs.select(F.col(key).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
@@ -238,24 +294,7 @@ def near_duplicates(
     known = stored(components(links))
 
     # What is left: in nodes of several components, all but the largest one against the whole node.
-    placed = nodes.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    parts = placed.groupBy("node", "component").agg(F.count("*").alias("n"))
-    parts = parts.groupBy("node").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("all"))
-    parts = parts.filter("main.n < all").withColumn("others", F.ceil((F.col("all") - F.col("main.n")) / NODE))
-    placed = placed.join(parts, "node")
-    place = F.xxhash64("id", "node")
-
-    def side(left: bool) -> DataFrame:
-        row, column = F.pmod(place, "others"), F.pmod(place, "blocks")
-        if left:
-            column = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-            chosen = placed.filter("component <> main.component").withColumn("row", row).withColumn("column", column)
-        else:
-            row = F.explode(F.sequence(F.lit(0).cast("long"), F.col("others") - 1))
-            chosen = placed.withColumn("column", column).withColumn("row", row)
-        return chosen.select("node", "row", "column", "id", "component", F.lit(left).alias("left"))
-
-    tiles = side(True).union(side(False)).join(sketches, "id").groupBy("node", "row", "column")
+    tiles = _tiles(nodes, known, sketches, percent).join(sketches, "id").groupBy("node", "row", "column")
     tiles = tiles.agg(F.sort_array(F.collect_list(F.struct("id", "component", "left", "sketch"))).alias("members"))
     tiles = tiles.select("members").distinct()
     tiles = tiles.select(F.xxhash64("members.id", "members.left").alias("tile"), "members")

@@ -240,3 +240,33 @@ def test_distant_blocks_are_not_multiplied(monkeypatch):
     monkeypatch.setattr(top_k, "_products", refuse)
     near, far = np.array([[100, 0, 0, 0]]), np.array([[-90, 5, 0, 0], [-80, 0, 5, 0]])
     assert list(top_k.likely_entries(near, far, np.array([5000.0]))) == []
+
+
+def alike(spark, size):
+    """Made-up texts from one template, each with changes of its own; every 50th is a near copy of the one before."""
+    r = random.Random(size)
+    template, texts = [f"w{k}" for k in range(300)], []
+    for k in range(size):
+        words = list(texts[-1] if k % 50 == 49 else template)
+        for at in r.sample(range(300), 1 if k % 50 == 49 else 14):
+            words[at] = f"x{r.randrange(10**9)}"
+        texts.append(words)
+    return docs(spark, [" ".join(words) for words in texts])
+
+
+def test_alike_but_unlinked_texts_are_not_paired(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE", 16)
+    written, real = [], near_duplicates._tiles
+
+    def counted(*args):
+        found = real(*args)
+        written.append(found.count())
+        return found
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    for size in (1000, 4000):
+        found = near_duplicates.near_duplicates(alike(spark, size).select("doc_id", "text"))
+        groups = {r.doc_id: r.component_id for r in found.collect()}
+        assert groups == {k: k - 1 if k % 50 == 49 else k for k in range(size)}
+    # Four times the texts would take sixteen times the rows if all were paired.
+    assert written[1] < 10 * written[0], written
