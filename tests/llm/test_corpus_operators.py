@@ -270,3 +270,17 @@ def test_alike_but_unlinked_texts_are_not_paired(spark, monkeypatch):
         assert groups == {k: k - 1 if k % 50 == 49 else k for k in range(size)}
     # Four times the texts would take sixteen times the rows if all were paired.
     assert written[1] < 10 * written[0], written
+
+
+def test_repeated_passages_hash_every_text_once(spark, monkeypatch):
+    plans = []
+
+    def stored(frame, store=repeats.stored):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return store(frame)
+
+    monkeypatch.setattr(repeats, "stored", stored)
+    shared = " ".join(f"word{i}" for i in range(60))
+    left = repeats.remove_repeats(docs(spark, [f"one {shared}", f"two {shared}", "three"])).orderBy("doc_id").collect()
+    assert [bytes(row.rest) for row in left] == [b"one", b"two", b"three"]
+    assert plans[0].count("MapInArrow") == 1
