@@ -200,3 +200,11 @@ def test_both_feeds_are_reconciled(spark, odd_dir):
 
 def test_loads_are_named_in_order():
     assert load_id("x", 9) < load_id("x", 10)
+
+
+def test_every_core_gets_a_file_of_each_delivery(spark, sf_tiny):
+    folder, at_once = upkeep.delivered_in_parts(spark, sf_tiny, "order_messages", "publish_time", parts=3)
+    delivered = read_feed(spark, folder, "order_messages")
+    assert at_once == spark.sparkContext.defaultParallelism
+    assert len(delivered.inputFiles()) == 3 * at_once
+    assert delivered.count() == read_feed(spark, sf_tiny, "order_messages").count()
