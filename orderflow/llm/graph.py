@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.batches import stored
+from orderflow.llm.batches import in_few_parts, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -27,13 +27,14 @@ def components(links: DataFrame) -> DataFrame:
         else:
             found = moved.select(F.col("b").alias("a"), F.col("least").alias("b"))
             found = found.union(least.select("id", "least"))
-        return found.filter("a <> b").distinct()
+        return in_few_parts(found.filter("a <> b").distinct())
 
-    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct())
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = stored(in_few_parts(edges.filter("a <> b").distinct()))
     before = None
     while True:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        if now == before or not now[0]:
             break
         before = now
         edges = stored(hung(hung(edges, both=True), both=False))

@@ -161,15 +161,13 @@ def _crossing(least: float):
 
 
 def _linking(percent: int):
-    """Per tile, confirmed links that join components; as many as are needed to join them."""
+    """Per tile, pairs of components that a confirmed link joins; as many as are needed to join them."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.column(0):
                 members = row.values
-                ids, parts, left = (
-                    members.field(k).to_numpy(zero_copy_only=False).copy() for k in ("id", "component", "left")
-                )
+                parts, left = (members.field(k).to_numpy(zero_copy_only=False).copy() for k in ("component", "left"))
                 sets = members.field("shingles")
                 sizes = sets.value_lengths().to_numpy()
                 _, items = np.unique(sets.flatten().to_numpy(), return_inverse=True)
@@ -180,10 +178,9 @@ def _linking(percent: int):
                     here[items[starts[k] : starts[k + 1]]] = 1
                     common = np.add.reduceat(here[items], starts[:-1])
                     near = (100 * common >= percent * (sizes + sizes[k] - common)) & (parts != parts[k])
-                    for part in np.unique(parts[near]):
-                        other = np.flatnonzero(near & (parts == part))[0]
-                        found.append((ids[k : k + 1], ids[other : other + 1]))
-                    parts[np.isin(parts, parts[near])] = parts[k]
+                    others = np.unique(parts[near])
+                    found.append((np.full(len(others), parts[k]), others))
+                    parts[np.isin(parts, others)] = parts[k]
                 yield _pairs(found)
 
     return run
@@ -300,11 +297,12 @@ def near_duplicates(
     tiles = tiles.select(F.xxhash64("members.id", "members.left").alias("tile"), "members")
     likely = stored(tiles.mapInArrow(_crossing(least), _MEMBERS))
     rest = likely.join(_shingles(plain, likely, width), "id").groupBy("tile")
-    rest = rest.agg(F.collect_list(F.struct("id", "component", "left", "shingles")).alias("members"))
-    everything = components(links.union(rest.select("members").mapInArrow(_linking(percent), _PAIRS)))
+    rest = rest.agg(F.collect_list(F.struct("component", "left", "shingles")).alias("members"))
+    joined = components(rest.select("members").mapInArrow(_linking(percent), _PAIRS))
+    joined = joined.select(F.col("id").alias("part"), F.col("component").alias("whole"))
 
-    labels = texts.select("print", "id").join(everything, "id", "left")
-    labels = labels.select("print", F.coalesce("component", "id").alias("component_id"))
+    labels = texts.select("print", "id").join(known, "id", "left").withColumn("part", F.coalesce("component", "id"))
+    labels = labels.join(joined, "part", "left").select("print", F.coalesce("whole", "part").alias("component_id"))
     alone = F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.col("print"))
     found = every.select("id", "n_shingles", alone.alias("print")).join(labels, "print", "left")
     component = F.coalesce("component_id", "id")

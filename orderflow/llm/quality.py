@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.batches import stored, with_text_columns
+from orderflow.llm.batches import in_few_parts, stored, with_text_columns
 from orderflow.llm.text import Hashes, mix, owners, rolling, text_slices, word_spans
 
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, n_echo_words long"
@@ -109,7 +109,7 @@ def _features() -> list:
 def _levels(rows: DataFrame, *columns) -> DataFrame:
     """Aggregates of each language and source (``own``), of its language (``language``) and of all rows (``all``)."""
     found = rows.rollup("lang", "source").agg(F.grouping_id().alias("level"), F.struct(*columns).alias("own"))
-    found = stored(found)
+    found = stored(in_few_parts(found))
     languages = found.filter("level = 1").select(F.col("lang").alias("_l"), F.col("own").alias("language"))
     groups = found.filter("level = 0").drop("level").join(languages, F.col("lang").eqNullSafe(F.col("_l"))).drop("_l")
     return groups.crossJoin(F.broadcast(found.filter("level = 3").select(F.col("own").alias("all"))))

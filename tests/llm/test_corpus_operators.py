@@ -5,11 +5,12 @@ The credentials in these texts are made up for the tests.
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
 
-from orderflow.llm import bpe, language, near_duplicates, packing, quality, quotations, repeats, secrets, top_k, url_rules
+from orderflow.llm import batches, bpe, graph, language, near_duplicates, packing, quality, quotations, repeats, secrets, top_k, url_rules
 from orderflow.llm.queries import tokenizer_definition
 from orderflow.llm.suffixes import suffix_array
 from pyspark.sql import functions as F
@@ -284,3 +285,25 @@ def test_repeated_passages_hash_every_text_once(spark, monkeypatch):
     left = repeats.remove_repeats(docs(spark, [f"one {shared}", f"two {shared}", "three"])).orderBy("doc_id").collect()
     assert [bytes(row.rest) for row in left] == [b"one", b"two", b"three"]
     assert plans[0].count("MapInArrow") == 1
+
+
+def test_storing_rows_leaves_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        files = disk.getAllFiles()
+        return {name for k in range(files.size()) if (name := files.apply(k).getName()).startswith("shuffle_")}
+
+    before = shuffle_files()
+    counts = batches.stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    end = time.time() + 10
+    while (left := shuffle_files() - before) and time.time() < end:
+        time.sleep(0.1)
+    assert not left
+    assert sum(row["count"] for row in counts.collect()) == 1000
+
+
+def test_components_of_a_long_path_and_of_no_links(spark):
+    path = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert {tuple(row) for row in graph.components(path).collect()} == {(k, 1) for k in range(1, 61)}
+    assert graph.components(path.filter("a < 0")).collect() == []
